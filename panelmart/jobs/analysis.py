@@ -16,7 +16,9 @@ from panelmart.jobs.model import (
 )
 from panelmart.operators import analytics, events, rollups, vintages
 from panelmart.operators.staging import stage_unkeyed
+from panelmart.sources.store import TableStore
 from panelmart.sources.tables import DISRUPTION_EVENTS, RAW_PANEL, SERIES_CATALOGUE, read_table
+from panelmart.sources.workspace import run_folder
 
 
 def _stg(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,8 +82,6 @@ def duplicate_series_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_latest_vintage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge this input's latest vintages into a fresh keyed target table and return it."""
-    from panelmart.sources.store import TableStore
-    from panelmart.sources.workspace import run_folder
     store = TableStore(spark, run_folder(spark, "upsert_latest_vintage"))
     incoming = latest_vintages(spark, tables_dir)
     target = store.read("latest_vintage") if store.exists("latest_vintage") else None
@@ -116,6 +116,10 @@ def event_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.event_impact(fact(spark, tables_dir), _events(spark, tables_dir))
 
 
+def risk_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.risk_scores(fact(spark, tables_dir))
+
+
 def event_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.event_overlaps(_events(spark, tables_dir))
 
@@ -300,3 +304,14 @@ WHERE greatest(a.start_date, b.start_date) <= COALESCE(
         CASE WHEN a.end_date IS NULL THEN b.end_date WHEN b.end_date IS NULL THEN a.end_date
              ELSE least(a.end_date, b.end_date) END, DATE '9999-12-31')
 """
+
+RISK_SCORE_SQL = f"""{_FACT}
+SELECT series_id, max(disruption_risk_weight) AS disruption_risk_weight,
+       CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE abs(deviation_from_12m_avg_pct) > 15) AS BIGINT) AS alert_rows,
+       count(*) FILTER (WHERE abs(deviation_from_12m_avg_pct) > 15) / count(*) AS alert_share,
+       avg(abs(deviation_from_12m_avg_pct)) AS mean_abs_deviation,
+       CAST(max(disruption_risk_weight) AS DOUBLE) * avg(abs(deviation_from_12m_avg_pct))
+           AS risk_score
+FROM fact GROUP BY series_id
+"""

@@ -128,3 +128,25 @@ def duplicate_series_months(stg: DataFrame) -> DataFrame:
         "series_name", "trade_date", F.col("rows").cast("long"),
         F.col("distinct_values").cast("long"),
         (F.col("rows") - F.col("_combos")).cast("long").alias("exact_repeats"))
+
+
+def risk_scores(fact: DataFrame, threshold: float = DEFAULT_ALERT_THRESHOLD) -> DataFrame:
+    """Supply-disruption risk per series: catalogue weight times observed deviation.
+
+    mean_abs_deviation is the mean absolute deviation from the 12-row trend (percent),
+    alert_share the share of rows beyond the alert threshold. risk_score multiplies the
+    weight by the mean absolute deviation, so a volatile, exposed series scores high and
+    a series with weight 0 scores 0.
+    """
+    dev = F.col("deviation_from_12m_avg_pct")
+    agg = fact.groupBy("series_id").agg(
+        F.max("disruption_risk_weight").alias("disruption_risk_weight"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.abs(dev) > threshold).alias("alert_rows"),
+        F.avg(F.abs(dev)).alias("mean_abs_deviation"))
+    return agg.select(
+        "series_id", "disruption_risk_weight", F.col("rows").cast("long"),
+        F.col("alert_rows").cast("long"),
+        (F.col("alert_rows") / F.col("rows")).alias("alert_share"), "mean_abs_deviation",
+        (F.col("disruption_risk_weight").cast("double") * F.col("mean_abs_deviation"))
+        .alias("risk_score"))

@@ -41,6 +41,7 @@ CASES = [
     (analysis.event_overlay, analysis.EVENT_OVERLAY_SQL),
     (analysis.event_impact, analysis.EVENT_IMPACT_SQL),
     (analysis.event_overlaps, analysis.EVENT_OVERLAPS_SQL),
+    (analysis.risk_score, analysis.RISK_SCORE_SQL),
 ]
 
 
