@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode space separators (category Zs: ASCII space, U+00A0, U+2000..U+200A, ...).
-# Tabs and other control characters are not in Zs and are kept.
-_EDGE_ZS = r"^\p{Zs}+|\p{Zs}+$"
+# The Unicode space separators (general category Zs): U+0020, U+00A0, U+1680,
+# U+2000 to U+200A, U+202F, U+205F and U+3000. Tabs and other controls are not in Zs.
+ZS_CHARACTERS = ("\u0020\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007"
+                 "\u2008\u2009\u200a\u202f\u205f\u3000")
 
 
 def trim_zs(col: Column | str) -> Column:
-    """Remove Unicode space separators from both ends; inner spaces and tabs stay."""
+    """Remove Unicode space separators from both ends; inner spaces and tabs stay.
+
+    A character-set trim, not a regular expression, so it stays in generated code.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _EDGE_ZS, "")
+    return F.btrim(c, F.lit(ZS_CHARACTERS))
 
 
 def strip_upper(col: Column | str) -> Column:

@@ -5,7 +5,8 @@ Frames count rows, not months, so gaps are bridged and repeated months both coun
 frames look back at most eleven rows, so a series never has to sit in one task: rows are
 numbered in (series, order) sequence, cut into chunks of a bounded number of rows, and
 the last eleven rows of each chunk are copied into the next chunk as read-only context.
-A hot series that holds a third of the panel is then spread over many window tasks.
+A hot series that holds a third of the panel is then spread over many window tasks;
+series of ordinary size keep one window partition each and skip the extra numbering.
 """
 
 from __future__ import annotations
@@ -28,13 +29,27 @@ METRIC_COLUMNS = ["mom_change_pct", "rolling_3m_avg", "rolling_12m_avg",
                   "deviation_from_12m_avg_pct"]
 
 
-def trailing_metrics(df: DataFrame, key: str = "series_id",
-                     order: Sequence[str] = ("date_id", "trade_id"),
-                     value: str = "value_gbp_m",
-                     chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Add the four rounded metrics to every row of df; the row count does not change."""
-    if chunk_rows <= LOOKBACK_ROWS:
-        raise ValueError(f"chunk_rows must exceed {LOOKBACK_ROWS}")
+def _metric_columns(w, value: str) -> list:
+    v = F.col(value)
+    prev = F.lag(v).over(w)
+    mean12 = F.avg(v).over(w.rowsBetween(-LOOKBACK_ROWS, 0))
+    return [
+        r2(F.try_divide(v - prev, prev) * 100).alias("mom_change_pct"),
+        r2(F.avg(v).over(w.rowsBetween(-2, 0))).alias("rolling_3m_avg"),
+        r2(mean12).alias("rolling_12m_avg"),
+        r2(F.try_divide(v - mean12, mean12) * 100).alias("deviation_from_12m_avg_pct"),
+    ]
+
+
+def whole_series_metrics(df: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
+    """The metrics with one window partition per series (for series of bounded size)."""
+    w = Window.partitionBy(key).orderBy(*order)
+    return df.select("*", *_metric_columns(w, value))
+
+
+def chunked_metrics(df: DataFrame, key: str, order: Sequence[str], value: str,
+                    chunk_rows: int) -> DataFrame:
+    """The metrics over chunks of at most chunk_rows consecutive rows plus context rows."""
     seq = dense_sequence(df, [key, *order], "_pos")
     z = F.col("_pos") - 1
     home = F.floor(z / chunk_rows).cast("long")
@@ -43,14 +58,28 @@ def trailing_metrics(df: DataFrame, key: str = "series_id",
               .withColumn("_chunk", F.explode(F.when(in_tail, F.array(home, home + 1))
                                               .otherwise(F.array(home)))))
     w = Window.partitionBy(key, "_chunk").orderBy("_pos")
-    v = F.col(value)
-    prev = F.lag(v).over(w)
-    mean12 = F.avg(v).over(w.rowsBetween(-LOOKBACK_ROWS, 0))
-    with_metrics = spread.select(
-        "*",
-        r2(F.try_divide(v - prev, prev) * 100).alias("mom_change_pct"),
-        r2(F.avg(v).over(w.rowsBetween(-2, 0))).alias("rolling_3m_avg"),
-        r2(mean12).alias("rolling_12m_avg"),
-        r2(F.try_divide(v - mean12, mean12) * 100).alias("deviation_from_12m_avg_pct"),
-    )
+    with_metrics = spread.select("*", *_metric_columns(w, value))
     return with_metrics.filter(F.col("_chunk") == F.col("_home")).drop("_pos", "_home", "_chunk")
+
+
+def trailing_metrics(df: DataFrame, key: str = "series_id",
+                     order: Sequence[str] = ("date_id", "trade_id"),
+                     value: str = "value_gbp_m",
+                     chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Add the four rounded metrics to every row of df; the row count does not change.
+
+    Series with at most chunk_rows rows are windowed whole, one partition each. Series
+    above that (at most rows / chunk_rows of them, so their names are broadcast safely)
+    go through the chunked path. Counting rows per series is one aggregation combined
+    before its shuffle.
+    """
+    if chunk_rows <= LOOKBACK_ROWS:
+        raise ValueError(f"chunk_rows must exceed {LOOKBACK_ROWS}")
+    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = sizes.filter(F.col("_rows") > chunk_rows).select(key)
+    if hot.isEmpty():
+        return whole_series_metrics(df, key, order, value)
+    hot_keys = F.broadcast(hot)
+    cold = whole_series_metrics(df.join(hot_keys, key, "left_anti"), key, order, value)
+    split = chunked_metrics(df.join(hot_keys, key, "left_semi"), key, order, value, chunk_rows)
+    return cold.unionByName(split.select(*cold.columns))

@@ -4,9 +4,10 @@ A global ROW_NUMBER() OVER (ORDER BY ...) makes Spark move every row into one ta
 the rows are range-partitioned by the order keys instead (one sort shuffle; a unique
 tie-breaker column lets the partitioner split any run of equal keys, even a hot group of
 identical copies), and each row is tagged with its partition and its position inside it.
-The tagged rows are checkpointed to the shared checkpoint folder, which fixes those tags
-against task retries, then one row per partition gives the running offsets. That table
-has one row per shuffle partition, so broadcasting it is always safe.
+The tagged rows are written as Parquet under the shared checkpoint folder, which fixes
+those tags against task retries and cuts the lineage, then one row per partition gives
+the running offsets. That table has one row per shuffle partition, so broadcasting it is
+always safe.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelmart.sources.workspace import checkpoint_root
+from panelmart.sources.workspace import new_run_id, workspace
 
 _TIE = "_seq_tie"
 _PART = "_seq_part"
@@ -28,10 +29,10 @@ def dense_sequence(df: DataFrame, order_by: Sequence[Column | str], name: str,
     """Add column `name` numbering the rows 1..N without gaps in the given order.
 
     Rows equal on every order key get distinct numbers in an arbitrary order. The result
-    is range-partitioned by the order keys and read from a reliable checkpoint.
+    is read back from the written rows, so later stages never recompute the sort.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
+    folder = workspace(spark, "sequence", new_run_id())
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     base = df.withColumn(_TIE, F.monotonically_increasing_id())
     if partitions:
@@ -39,10 +40,11 @@ def dense_sequence(df: DataFrame, order_by: Sequence[Column | str], name: str,
             *cols, F.col(_TIE))
     else:
         ordered = base.orderBy(*cols, F.col(_TIE))
-    tagged = (ordered
-              .withColumn(_PART, F.spark_partition_id())
-              .withColumn(_MID, F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    (ordered
+     .withColumn(_PART, F.spark_partition_id())
+     .withColumn(_MID, F.monotonically_increasing_id())
+     .write.parquet(folder))
+    tagged = spark.read.parquet(folder)
     sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_seq_n"),
                                       F.min(_MID).alias("_seq_first"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
