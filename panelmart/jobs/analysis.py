@@ -124,6 +124,23 @@ def event_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.event_overlaps(_events(spark, tables_dir))
 
 
+def yoy_change_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each series' monthly level from latest vintages against the same month a year before."""
+    return analytics.year_on_year(latest_vintages(spark, tables_dir))
+
+
+def vintage_revision_triangle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each series-month's value as known at each month in which a vintage of it landed."""
+    return vintages.revision_triangle(_stg(spark, tables_dir))
+
+
+def event_window_comparison(spark: SparkSession, tables_dir: str,
+                            before_months: int = events.DEFAULT_BEFORE_MONTHS) -> DataFrame:
+    """Mean latest level of each series before each event against the mean during it."""
+    return events.event_window_comparison(latest_vintages(spark, tables_dir),
+                                          _events(spark, tables_dir), before_months)
+
+
 def stored_event_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_and_read(spark, "event_overlay", event_overlay(spark, tables_dir))
 
@@ -315,3 +332,55 @@ SELECT series_id, max(disruption_risk_weight) AS disruption_risk_weight,
            AS risk_score
 FROM fact GROUP BY series_id
 """
+
+YOY_CHANGE_BY_MONTH_SQL = f"""{_STG}, {_LATEST},
+m AS (SELECT series_name, CAST(date_trunc('month', trade_date) AS DATE) AS month,
+             sum(value_gbp_m) AS value_gbp_m, CAST(count(*) AS BIGINT) AS observations
+      FROM latest GROUP BY 1, 2)
+SELECT a.series_name, a.month, a.value_gbp_m, a.observations,
+       b.value_gbp_m AS prior_year_value, a.value_gbp_m - b.value_gbp_m AS yoy_change,
+       round((a.value_gbp_m - b.value_gbp_m) / NULLIF(b.value_gbp_m, 0) * 100 * 100) / 100 + 0.0
+           AS yoy_change_pct
+FROM m a LEFT JOIN m b
+  ON b.series_name = a.series_name AND CAST(b.month + INTERVAL 12 MONTH AS DATE) = a.month
+"""
+
+VINTAGE_REVISION_TRIANGLE_SQL = f"""{_STG},
+l AS (SELECT *, CAST(date_trunc('month', TRY_CAST(substr(ingested_at, 1, 10) AS DATE)) AS DATE)
+                AS landing_month
+      FROM stg),
+p AS (SELECT series_name, trade_date, landing_month, value_gbp_m,
+             CAST(count(*) OVER (PARTITION BY series_name, trade_date, landing_month) AS BIGINT)
+                 AS landings
+      FROM l WHERE landing_month IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY series_name, trade_date, landing_month
+                                 ORDER BY ingested_at DESC NULLS LAST,
+                                          value_gbp_m DESC NULLS LAST, unit DESC NULLS LAST,
+                                          source DESC NULLS LAST) = 1)
+SELECT series_name, trade_date, landing_month, value_gbp_m, landings,
+       lag(value_gbp_m) OVER w AS previous_value,
+       value_gbp_m - lag(value_gbp_m) OVER w AS revision,
+       CAST(row_number() OVER w AS BIGINT) AS release
+FROM p WINDOW w AS (PARTITION BY series_name, trade_date ORDER BY landing_month)
+"""
+
+EVENT_WINDOW_COMPARISON_SQL = f"""{_STG}, {_LATEST},
+v AS (SELECT event_id, start_date, end_date,
+             CAST(date_trunc('month', start_date) - INTERVAL 6 MONTH AS DATE) AS from_date
+      FROM disruption_events WHERE end_date IS NULL OR end_date >= start_date),
+x AS (SELECT v.event_id, l.series_name, l.value_gbp_m,
+             l.trade_date >= v.start_date
+                 AND (v.end_date IS NULL OR l.trade_date <= v.end_date) AS during,
+             l.trade_date >= v.from_date AND l.trade_date < v.start_date AS before
+      FROM latest l JOIN v ON l.trade_date >= v.from_date
+                          AND (v.end_date IS NULL OR l.trade_date <= v.end_date)),
+g AS (SELECT event_id, series_name,
+             CAST(count(*) FILTER (WHERE before) AS BIGINT) AS before_rows,
+             avg(value_gbp_m) FILTER (WHERE before) AS before_mean,
+             CAST(count(*) FILTER (WHERE during) AS BIGINT) AS during_rows,
+             avg(value_gbp_m) FILTER (WHERE during) AS during_mean
+      FROM x GROUP BY 1, 2)
+SELECT *, round((during_mean - before_mean) / NULLIF(before_mean, 0) * 100 * 100) / 100 + 0.0
+              AS change_pct
+FROM g
+"""

@@ -150,3 +150,25 @@ def risk_scores(fact: DataFrame, threshold: float = DEFAULT_ALERT_THRESHOLD) ->
         (F.col("alert_rows") / F.col("rows")).alias("alert_share"), "mean_abs_deviation",
         (F.col("disruption_risk_weight").cast("double") * F.col("mean_abs_deviation"))
         .alias("risk_score"))
+
+
+def year_on_year(latest: DataFrame) -> DataFrame:
+    """Each series' calendar-month level against the same calendar month a year earlier.
+
+    The level of a month is the sum of the series' latest-vintage values dated in it
+    (almost always one row). Months are matched by calendar, not by row position, so a
+    missing month never shifts the comparison the way the row-based month-on-month does.
+    Both sides are one row per (series, month), so the self-join carries no repeats.
+    """
+    monthly = latest.groupBy("series_name", month_start("trade_date").alias("month")).agg(
+        F.sum("value_gbp_m").alias("value_gbp_m"),
+        F.count(F.lit(1)).cast("long").alias("observations"))
+    prior = monthly.select("series_name", F.add_months("month", 12).alias("month"),
+                           F.col("value_gbp_m").alias("prior_year_value"))
+    joined = monthly.join(prior, ["series_name", "month"], "left")
+    change = F.col("value_gbp_m") - F.col("prior_year_value")
+    return joined.select(
+        "series_name", "month", "value_gbp_m", "observations", "prior_year_value",
+        change.alias("yoy_change"),
+        (F.round(F.try_divide(change, F.col("prior_year_value")) * 100 * 100) / 100)
+        .alias("yoy_change_pct"))

@@ -105,3 +105,43 @@ def event_overlaps(events: DataFrame) -> DataFrame:
         & (ends.isNull() | (later_start <= ends)))
     return pairs.select("event_id_a", "event_id_b", later_start.alias("overlap_start"),
                         ends.alias("overlap_end"))
+
+
+DEFAULT_BEFORE_MONTHS = 6
+
+
+def event_window_comparison(levels: DataFrame, events: DataFrame,
+                            before_months: int = DEFAULT_BEFORE_MONTHS) -> DataFrame:
+    """Per event and series: mean level before the event against the mean while it runs.
+
+    levels holds one value per (series_name, trade_date), such as the latest vintages.
+    The before window runs from the first day of the month before_months ahead of the
+    start month up to the day before the start; the during window is the event's own
+    interval (open-ended events run to the last observed date). Events are expanded to
+    the months they and their before window touch and equi-joined on month, then the
+    exact bounds pick the phase, so the cost follows the matching rows.
+    """
+    last = _latest(levels, "trade_date")
+    valid = _valid(events).withColumn("_from", F.add_months(month_start("start_date"),
+                                                            -before_months))
+    until = F.lit(last).cast("date")
+    stop = F.least(F.coalesce(F.col("end_date"), until), until)
+    stop = F.greatest(stop, F.col("start_date"))
+    months = F.sequence(F.col("_from"), month_start(stop), F.expr("INTERVAL 1 MONTH"))
+    ev = valid.select("event_id", "start_date", "end_date", "_from",
+                      F.explode(months).alias("_month"))
+    keyed = levels.select("series_name", "trade_date", "value_gbp_m",
+                          month_start("trade_date").alias("_month"))
+    pairs = join_lookup(keyed, ev, "_month", "inner")
+    d = F.col("trade_date")
+    during = covers(d)
+    before = (d >= F.col("_from")) & (d < F.col("start_date"))
+    v = F.col("value_gbp_m")
+    agg = pairs.filter(during | before).groupBy("event_id", "series_name").agg(
+        F.count_if(before).cast("long").alias("before_rows"),
+        F.avg(F.when(before, v)).alias("before_mean"),
+        F.count_if(during).cast("long").alias("during_rows"),
+        F.avg(F.when(during, v)).alias("during_mean"))
+    change = F.try_divide(F.col("during_mean") - F.col("before_mean"), F.col("before_mean"))
+    return agg.select("event_id", "series_name", "before_rows", "before_mean", "during_rows",
+                      "during_mean", (F.round(change * 100 * 100) / 100).alias("change_pct"))

@@ -7,7 +7,7 @@ with millions of landings costs no more than one with two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = ["series_name", "trade_date"]
@@ -68,3 +68,29 @@ def revision_history(stg: DataFrame) -> DataFrame:
         (F.col("_hi") - F.col("_lo")).alias("value_range"),
         F.col("_first.ingested_at").alias("first_landed"),
         F.col("_last.ingested_at").alias("last_landed"))
+
+
+def landing_month(col: str = "ingested_at") -> F.Column:
+    """Calendar month of an ISO landing timestamp text; null when the text is no date."""
+    return F.trunc(F.try_to_date(F.substring(col, 1, 10)), "month")
+
+
+def revision_triangle(stg: DataFrame) -> DataFrame:
+    """Each series-month's value as known at the end of every month in which it landed.
+
+    One row per (series, reference date, landing month): the latest landing of that month
+    (same ordering as latest_vintage), how many landings it held, the value known before
+    it and the revision against that. Landings are first reduced per landing month, so a
+    key landed millions of times still windows over no more rows than landing months.
+    """
+    landed = stg.withColumn("landing_month", landing_month()).filter(
+        F.col("landing_month").isNotNull())
+    per_month = landed.groupBy(*KEY, "landing_month").agg(
+        _winner().alias("_w"), F.count(F.lit(1)).cast("long").alias("landings"))
+    w = Window.partitionBy(*KEY).orderBy("landing_month")
+    known = F.col("_w.value_gbp_m")
+    prev = F.lag(known).over(w)
+    return per_month.select(
+        *KEY, "landing_month", known.alias("value_gbp_m"), "landings",
+        prev.alias("previous_value"), (known - prev).alias("revision"),
+        F.row_number().over(w).cast("long").alias("release"))

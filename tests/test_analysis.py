@@ -42,6 +42,9 @@ CASES = [
     (analysis.event_impact, analysis.EVENT_IMPACT_SQL),
     (analysis.event_overlaps, analysis.EVENT_OVERLAPS_SQL),
     (analysis.risk_score, analysis.RISK_SCORE_SQL),
+    (analysis.yoy_change_by_month, analysis.YOY_CHANGE_BY_MONTH_SQL),
+    (analysis.vintage_revision_triangle, analysis.VINTAGE_REVISION_TRIANGLE_SQL),
+    (analysis.event_window_comparison, analysis.EVENT_WINDOW_COMPARISON_SQL),
 ]
 
 
@@ -119,3 +122,64 @@ def test_older_vintage_never_replaces_newer(spark):
     assert out["s"]["value_gbp_m"] == 2.0 and out["s"]["versions"] == 3
     assert out["t"]["value_gbp_m"] == 1.0
     assert F is not None
+
+
+def _d(text):
+    import datetime as dt
+    return dt.date.fromisoformat(text)
+
+
+def test_year_on_year_matches_calendar_months(spark):
+    from panelmart.operators.analytics import year_on_year
+    rows = [("a", "2020-01-01", 100.0), ("a", "2021-01-01", 110.0), ("a", "2021-01-15", 5.0),
+            ("a", "2021-03-01", 50.0), ("a", "2022-03-01", 60.0),
+            ("b", "2020-06-01", 0.0), ("b", "2021-06-01", 7.0)]
+    latest = spark.createDataFrame([(s, _d(d), v) for s, d, v in rows],
+                                   "series_name string, trade_date date, value_gbp_m double")
+    got = {(r["series_name"], r["month"].isoformat()): r for r in year_on_year(latest).collect()}
+    assert len(got) == 6
+    jan = got[("a", "2021-01-01")]
+    assert (jan["value_gbp_m"], jan["observations"], jan["prior_year_value"]) == (115.0, 2, 100.0)
+    assert jan["yoy_change_pct"] == 15.0
+    assert got[("a", "2021-03-01")]["prior_year_value"] is None
+    assert got[("a", "2022-03-01")]["yoy_change_pct"] == 20.0
+    zero = got[("b", "2021-06-01")]
+    assert zero["yoy_change"] == 7.0 and zero["yoy_change_pct"] is None
+
+
+def test_revision_triangle_by_landing_month(spark):
+    from panelmart.operators.vintages import revision_triangle
+    d = _d("2020-01-01")
+    stamps = [(10.0, "2020-02-03T00:00:00"), (11.0, "2020-02-20T00:00:00"),
+              (12.0, "2020-05-01T00:00:00"), (99.0, "not a time"), (98.0, None)]
+    stg = spark.createDataFrame([("s", d, v, "u", "x", t) for v, t in stamps],
+                                "series_name string, trade_date date, value_gbp_m double, "
+                                "unit string, source string, ingested_at string")
+    got = [tuple(r) for r in revision_triangle(stg).orderBy("landing_month").select(
+        "landing_month", "value_gbp_m", "landings", "previous_value", "revision", "release")
+        .collect()]
+    assert got == [(_d("2020-02-01"), 11.0, 2, None, None, 1),
+                   (_d("2020-05-01"), 12.0, 1, 11.0, 1.0, 2)]
+
+
+def test_event_window_comparison_phases(spark):
+    from panelmart.operators.events import event_window_comparison
+    levels = spark.createDataFrame(
+        [("a", _d(d), v) for d, v in [("2019-12-01", 1000.0), ("2020-01-01", 10.0),
+                                      ("2020-06-01", 20.0), ("2020-07-01", 30.0),
+                                      ("2020-07-15", 40.0), ("2020-08-01", 50.0),
+                                      ("2020-09-01", 60.0)]]
+        + [("b", _d("2020-08-15"), 5.0)],
+        "series_name string, trade_date date, value_gbp_m double")
+    # E2 ends before it starts, so it covers nothing; E3 has no end.
+    events = spark.createDataFrame(
+        [("E1", "one", _d("2020-07-15"), _d("2020-08-31")),
+         ("E2", "inverted", _d("2020-05-01"), _d("2020-04-01")),
+         ("E3", "open", _d("2020-09-01"), None)],
+        "event_id string, event_name string, start_date date, end_date date")
+    got = {(r["event_id"], r["series_name"]): tuple(r)[2:]
+           for r in event_window_comparison(levels, events, 6).collect()}
+    assert got == {("E1", "a"): (3, 20.0, 2, 45.0, 125.0),
+                   ("E1", "b"): (0, None, 1, 5.0, None),
+                   ("E3", "a"): (4, 35.0, 1, 60.0, 71.43),
+                   ("E3", "b"): (1, 5.0, 0, None, None)}
