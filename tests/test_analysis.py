@@ -6,7 +6,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import assert_same_rows, duck
+from comparison import assert_same_rows, duck
 from pyspark.sql import functions as F
 
 from panelmart.jobs import analysis, profile

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import assert_same_rows, duck
+from comparison import assert_same_rows, duck
 
 from panelmart.jobs import ingest
 from panelmart.operators import ingest as ops

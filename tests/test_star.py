@@ -6,7 +6,7 @@ import glob
 import os
 
 import pandas as pd
-from conftest import assert_same_rows, duck
+from comparison import assert_same_rows, duck
 from pyspark.sql import functions as F
 
 from panelmart.jobs import star as jobs

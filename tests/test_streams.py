@@ -7,7 +7,7 @@ import shutil
 import tempfile
 
 import pytest
-from conftest import assert_same_rows, duck
+from comparison import assert_same_rows, duck
 from pyspark.sql import functions as F
 
 from panelmart.jobs import analysis, ingest, streams
