@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelmart.jobs.model import (
     BUILD_DIM_DATE_SQL,
     BUILD_FACT_TRADE_MONTHLY_SQL,
+    DIRECTION_CASE_SQL,
     ERA_CASE_SQL,
     STAGE_TRADE_SQL,
     fact,
@@ -103,6 +104,11 @@ def era_category_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        _catalogue(spark, tables_dir))
 
 
+def category_share_of_headline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rollups.category_share_of_headline(latest_vintages(spark, tables_dir),
+                                              _catalogue(spark, tables_dir))
+
+
 def date_event_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     dates = _stg(spark, tables_dir).select("trade_date")
     return events.date_event_bridge(dates, _events(spark, tables_dir), "trade_date")
@@ -384,3 +390,26 @@ SELECT *, round((during_mean - before_mean) / NULLIF(before_mean, 0) * 100 * 100
               AS change_pct
 FROM g
 """
+
+CATEGORY_SHARE_OF_HEADLINE_SQL = f"""{_STG}, {_LATEST},
+r AS (SELECT {DIRECTION_CASE_SQL.format(s='l.series_name')} AS trade_direction,
+             c.commodity_category, CAST(date_trunc('month', l.trade_date) AS DATE) AS month,
+             l.series_name, l.value_gbp_m
+      FROM latest l LEFT JOIN series_catalogue c ON c.series_id = l.series_name),
+m AS (SELECT trade_direction, commodity_category, month, sum(value_gbp_m) AS category_value,
+             CAST(count(DISTINCT series_name) AS BIGINT) AS series
+      FROM r WHERE commodity_category IS NOT NULL AND trade_direction IS NOT NULL
+      GROUP BY 1, 2, 3),
+h AS (SELECT trade_direction, month, category_value AS headline_value
+      FROM m WHERE commodity_category = 'headline'),
+p AS (SELECT m.trade_direction, m.month, m.commodity_category, m.series, m.category_value,
+             h.headline_value,
+             sum(m.category_value) OVER (PARTITION BY m.trade_direction, m.month)
+                 AS components_value
+      FROM m LEFT JOIN h ON h.trade_direction = m.trade_direction AND h.month = m.month
+      WHERE m.commodity_category <> 'headline')
+SELECT trade_direction, month, commodity_category, series, category_value, headline_value,
+       round(category_value / NULLIF(headline_value, 0) * 100 * 100) / 100 + 0.0 AS share_pct,
+       components_value, components_value > headline_value AS components_exceed
+FROM p
+"""

@@ -53,6 +53,12 @@ def unconfigured_payload_codes(spark: SparkSession, tables_dir: str) -> DataFram
     return ops.unconfigured_codes(*_inputs(spark, tables_dir))
 
 
+def stale_series(spark: SparkSession, tables_dir: str,
+                 max_age_days: int = ops.DEFAULT_MAX_AGE_DAYS) -> DataFrame:
+    """Configured series whose last usable payload is older than max_age_days."""
+    return ops.stale_series(*_inputs(spark, tables_dir), max_age_days)
+
+
 def payloads_to_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads -> raw panel -> staging -> fact, each stored replacing the previous run's."""
     raw = ingest_payloads(spark, tables_dir)
@@ -157,3 +163,20 @@ stg AS (
   WHERE value IS NOT NULL AND NOT isnan(value) AND period IS NOT NULL AND series IS NOT NULL),
 {FACT_FROM_STG_SQL}
 """
+
+STALE_SERIES_SQL = f"""
+WITH p AS (SELECT series_code, fetched_at,
+                  COALESCE((CASE WHEN {_MONTHS_ARRAY} THEN json_array_length(body, '$.months') END)
+                           > 0, FALSE) AS usable
+           FROM series_payloads),
+g AS (SELECT series_code AS code, count(*) AS payloads, max(fetched_at) AS last_fetched_at,
+             max(fetched_at) FILTER (WHERE usable) AS last_usable_at
+      FROM p GROUP BY 1),
+a AS (SELECT max(fetched_at) AS as_of FROM series_payloads),
+j AS (SELECT c.code, c.series, CAST(COALESCE(g.payloads, 0) AS BIGINT) AS payloads,
+             g.last_fetched_at, g.last_usable_at, a.as_of,
+             CAST(datediff('day', CAST(g.last_usable_at AS DATE), CAST(a.as_of AS DATE)) AS INTEGER)
+                 AS days_since_usable
+      FROM series_codes c LEFT JOIN g ON g.code = c.code, a)
+SELECT *, last_usable_at IS NULL OR days_since_usable > 45 AS stale FROM j
+"""

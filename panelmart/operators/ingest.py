@@ -121,3 +121,30 @@ def unconfigured_codes(payloads: DataFrame, codes: DataFrame) -> DataFrame:
                           near.withColumn("_norm", F.col("near_code")), "_norm", "left")
     return matched.select("series_code", F.col("payloads").cast("long"), "near_code",
                           F.col("usable_payloads").cast("long"))
+
+
+DEFAULT_MAX_AGE_DAYS = 45
+
+
+def stale_series(payloads: DataFrame, codes: DataFrame,
+                 max_age_days: int = DEFAULT_MAX_AGE_DAYS) -> DataFrame:
+    """Configured codes whose last usable payload is older than max_age_days.
+
+    Age is measured in calendar days from the newest fetch anywhere in the landing, so a
+    feed that silently stopped (or only returns empty bodies) stands out against feeds
+    that kept landing. A code with no usable payload at all is stale. Per-code maxima
+    combine before the shuffle; the newest fetch is one scalar aggregate.
+    """
+    parsed = parse_payloads(payloads.select("series_code", "fetched_at", "body"))
+    usable = F.col("_months").isNotNull() & (F.size("_months") > 0)
+    per_code = parsed.groupBy(F.col("series_code").alias("code")).agg(
+        F.count(F.lit(1)).alias("payloads"), F.max("fetched_at").alias("last_fetched_at"),
+        F.max(F.when(usable, F.col("fetched_at"))).alias("last_usable_at"))
+    newest = payloads.agg(F.max("fetched_at").cast("string").alias("m")).first()["m"]
+    as_of = F.lit(newest).cast(payloads.schema["fetched_at"].dataType)
+    out = codes.select("code", "series").join(per_code, "code", "left")
+    age = F.datediff(F.to_date(as_of), F.to_date("last_usable_at"))
+    return out.select(
+        "code", "series", F.coalesce(F.col("payloads"), F.lit(0)).cast("long").alias("payloads"),
+        "last_fetched_at", "last_usable_at", as_of.alias("as_of"), age.alias("days_since_usable"),
+        (F.col("last_usable_at").isNull() | (age > max_age_days)).alias("stale"))

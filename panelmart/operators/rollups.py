@@ -1,11 +1,13 @@
-"""Category-level totals over the latest vintages: per month, and rolled up by era."""
+"""Category-level totals over the latest vintages: per month, rolled up by era, and as
+shares of the headline total."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmart.functions.dates import DEFAULT_ERAS, era_label, month_start
+from panelmart.functions.naming import trade_direction
 from panelmart.operators.joins import join_lookup
 
 
@@ -35,3 +37,37 @@ def era_category_rollup(latest: DataFrame, catalogue: DataFrame, eras=DEFAULT_ER
     return agg.select(level.alias("level"), "commodity_category", "period_label", "total_value",
                       F.col("rows").cast("long"),
                       (F.col("total_value") / F.col("rows")).alias("mean_value"))
+
+
+HEADLINE_CATEGORY = "headline"
+
+
+def category_share_of_headline(latest: DataFrame, catalogue: DataFrame,
+                               headline: str = HEADLINE_CATEGORY) -> DataFrame:
+    """Each category's share of the headline total per trade direction and month.
+
+    Categories come from the catalogue; direction and month from the series name and
+    date. Components are the non-headline categories of the same direction, so import
+    categories are measured against the import headline. components_exceed flags months
+    whose components together sum to more than the headline. Every input is first summed
+    to one row per (direction, category, month) before any join.
+    """
+    rows = with_category(latest, catalogue).withColumn("trade_direction",
+                                                       trade_direction("series_name"))
+    monthly = rows.filter(F.col("commodity_category").isNotNull()
+                          & F.col("trade_direction").isNotNull()).groupBy(
+        "trade_direction", "commodity_category", month_start("trade_date").alias("month")).agg(
+        F.sum("value_gbp_m").alias("category_value"),
+        F.count_distinct("series_name").cast("long").alias("series"))
+    is_head = F.col("commodity_category") == headline
+    heads = monthly.filter(is_head).select("trade_direction", "month",
+                                           F.col("category_value").alias("headline_value"))
+    parts = monthly.filter(~is_head)
+    per_month = Window.partitionBy("trade_direction", "month")
+    joined = parts.join(heads, ["trade_direction", "month"], "left").withColumn(
+        "components_value", F.sum("category_value").over(per_month))
+    share = F.try_divide(F.col("category_value"), F.col("headline_value")) * 100
+    return joined.select(
+        "trade_direction", "month", "commodity_category", "series", "category_value",
+        "headline_value", (F.round(share * 100) / 100).alias("share_pct"), "components_value",
+        (F.col("components_value") > F.col("headline_value")).alias("components_exceed"))

@@ -45,6 +45,7 @@ CASES = [
     (analysis.yoy_change_by_month, analysis.YOY_CHANGE_BY_MONTH_SQL),
     (analysis.vintage_revision_triangle, analysis.VINTAGE_REVISION_TRIANGLE_SQL),
     (analysis.event_window_comparison, analysis.EVENT_WINDOW_COMPARISON_SQL),
+    (analysis.category_share_of_headline, analysis.CATEGORY_SHARE_OF_HEADLINE_SQL),
 ]
 
 
@@ -183,3 +184,26 @@ def test_event_window_comparison_phases(spark):
                    ("E1", "b"): (0, None, 1, 5.0, None),
                    ("E3", "a"): (4, 35.0, 1, 60.0, 71.43),
                    ("E3", "b"): (1, 5.0, 0, None, None)}
+
+
+def test_category_share_of_headline_by_direction(spark):
+    from panelmart.operators.rollups import category_share_of_headline
+    m = _d("2021-01-01")
+    rows = [("imports_all_goods_total", m, 100.0), ("imports_coal_x", m, 30.0),
+            ("imports_coal_y", _d("2021-01-20"), 10.0), ("imports_grain_z", m, 75.0),
+            ("exports_grain_w", m, 5.0), ("unknown_series", m, 1.0)]
+    latest = spark.createDataFrame(rows, "series_name string, trade_date date, value_gbp_m double")
+    catalogue = spark.createDataFrame(
+        [("imports_all_goods_total", "headline"), ("imports_coal_x", "energy"),
+         ("imports_coal_y", "energy"), ("imports_grain_z", "agrifood"),
+         ("exports_grain_w", "agrifood")],
+        "series_id string, commodity_category string")
+    got = {(r["trade_direction"], r["commodity_category"]): r
+           for r in category_share_of_headline(latest, catalogue).collect()}
+    assert set(got) == {("import", "energy"), ("import", "agrifood"), ("export", "agrifood")}
+    energy = got[("import", "energy")]
+    assert (energy["series"], energy["category_value"], energy["share_pct"]) == (2, 40.0, 40.0)
+    assert energy["components_value"] == 115.0 and energy["components_exceed"] is True
+    exports = got[("export", "agrifood")]
+    assert exports["headline_value"] is None and exports["share_pct"] is None
+    assert exports["components_exceed"] is None

@@ -18,6 +18,7 @@ CASES = [
     (ingest.payload_parse_failures, ingest.PAYLOAD_PARSE_FAILURES_SQL),
     (ingest.unconfigured_payload_codes, ingest.UNCONFIGURED_PAYLOAD_CODES_SQL),
     (ingest.payloads_to_fact, ingest.PAYLOADS_TO_FACT_SQL),
+    (ingest.stale_series, ingest.STALE_SERIES_SQL),
 ]
 
 
@@ -64,3 +65,26 @@ def test_empty_run_keeps_previous_raw_panel(spark):
     land_raw_panel(spark, first, name)
     kept = land_raw_panel(spark, first.limit(0), name)
     assert kept.count() == 1
+
+
+def test_stale_series_measures_from_the_newest_fetch(spark):
+    good = '{"months":[{"date":"2019 JAN","value":"1"}]}'
+    rows = [(1, "FRESH", 1, dt.datetime(2021, 3, 30, 9), 200, good),
+            (2, "OLD", 1, dt.datetime(2021, 1, 1, 9), 200, good),
+            (3, "OLD", 2, dt.datetime(2021, 3, 31, 23), 200, '{"months":[]}'),
+            (4, "EDGE", 1, dt.datetime(2021, 2, 14, 0), 200, good),
+            (5, "BROKEN", 1, dt.datetime(2021, 3, 1), 500, "{oops")]
+    payloads = spark.createDataFrame(rows, "payload_id long, series_code string, run_id long, "
+                                           "fetched_at timestamp_ntz, http_status int, "
+                                           "body string")
+    codes = spark.createDataFrame([(c, c.lower()) for c in
+                                   ["FRESH", "OLD", "EDGE", "BROKEN", "NEVER"]],
+                                  "code string, series string")
+    got = {r["code"]: r for r in ops.stale_series(payloads, codes, 45).collect()}
+    assert got["FRESH"]["days_since_usable"] == 1 and got["FRESH"]["stale"] is False
+    assert got["OLD"]["payloads"] == 2 and got["OLD"]["days_since_usable"] == 89
+    assert got["OLD"]["last_fetched_at"] == dt.datetime(2021, 3, 31, 23)
+    assert got["OLD"]["stale"] is True
+    assert got["EDGE"]["days_since_usable"] == 45 and got["EDGE"]["stale"] is False
+    assert got["BROKEN"]["last_usable_at"] is None and got["BROKEN"]["stale"] is True
+    assert got["NEVER"]["payloads"] == 0 and got["NEVER"]["stale"] is True
