@@ -104,6 +104,14 @@ def era_category_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        _catalogue(spark, tables_dir))
 
 
+def first_release_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vintages.first_release_bias(_stg(spark, tables_dir))
+
+
+def seasonal_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.seasonal_index(latest_vintages(spark, tables_dir))
+
+
 def category_share_of_headline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.category_share_of_headline(latest_vintages(spark, tables_dir),
                                               _catalogue(spark, tables_dir))
@@ -413,3 +421,28 @@ SELECT trade_direction, month, commodity_category, series, category_value, headl
        components_value, components_value > headline_value AS components_exceed
 FROM p
 """
+
+FIRST_RELEASE_BIAS_SQL = f"""WITH h AS ({REVISION_HISTORY_SQL})
+SELECT series_name, CAST(count(*) AS BIGINT) AS series_months,
+       CAST(count(*) FILTER (WHERE first_value <> latest_value) AS BIGINT) AS revised_months,
+       avg(revision) AS mean_revision, avg(abs(revision)) AS mean_abs_revision,
+       avg(abs(revision / NULLIF(abs(first_value), 0)) * 100) AS mean_abs_revision_pct,
+       CAST(max(versions) AS BIGINT) AS max_versions
+FROM h GROUP BY series_name
+"""
+
+SEASONAL_INDEX_SQL = f"""{_STG}, {_LATEST},
+m AS (SELECT series_name, CAST(date_trunc('month', trade_date) AS DATE) AS month,
+             sum(value_gbp_m) AS level
+      FROM latest GROUP BY 1, 2),
+y AS (SELECT series_name, CAST(month(month) AS INTEGER) AS month_of_year,
+             CAST(count(*) AS BIGINT) AS years, sum(level) AS s
+      FROM m GROUP BY 1, 2),
+z AS (SELECT *, s / years AS mean_level,
+             sum(s) OVER (PARTITION BY series_name) / sum(years) OVER (PARTITION BY series_name)
+                 AS series_mean
+      FROM y)
+SELECT series_name, month_of_year, years, mean_level, series_mean,
+       mean_level / NULLIF(series_mean, 0) AS seasonal_index
+FROM z
+"""

@@ -172,3 +172,23 @@ def year_on_year(latest: DataFrame) -> DataFrame:
         change.alias("yoy_change"),
         (F.round(F.try_divide(change, F.col("prior_year_value")) * 100 * 100) / 100)
         .alias("yoy_change_pct"))
+
+
+def seasonal_index(latest: DataFrame) -> DataFrame:
+    """Each series' mean level per calendar month of the year against its overall mean.
+
+    Monthly levels are as in year_on_year. An index above 1 marks a month that usually
+    runs above the series' average. After the first aggregation each series has at most
+    twelve rows, so the window that adds the series mean stays small.
+    """
+    monthly = latest.groupBy("series_name", month_start("trade_date").alias("month")).agg(
+        F.sum("value_gbp_m").alias("_level"))
+    per_moy = monthly.groupBy("series_name", F.month("month").alias("month_of_year")).agg(
+        F.count(F.lit(1)).cast("long").alias("years"), F.sum("_level").alias("_sum"))
+    series = Window.partitionBy("series_name")
+    series_mean = F.sum("_sum").over(series) / F.sum("years").over(series)
+    moy_mean = F.col("_sum") / F.col("years")
+    return per_moy.select(
+        "series_name", "month_of_year", "years", moy_mean.alias("mean_level"),
+        series_mean.alias("series_mean"),
+        F.try_divide(moy_mean, series_mean).alias("seasonal_index"))

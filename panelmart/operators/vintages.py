@@ -94,3 +94,23 @@ def revision_triangle(stg: DataFrame) -> DataFrame:
         *KEY, "landing_month", known.alias("value_gbp_m"), "landings",
         prev.alias("previous_value"), (known - prev).alias("revision"),
         F.row_number().over(w).cast("long").alias("release"))
+
+
+def first_release_bias(stg: DataFrame) -> DataFrame:
+    """Per series: how far first releases were from the latest value, over its months.
+
+    Built on revision_history (one row per series-month), so the second aggregation sees
+    at most one row per month of each series. mean_revision shows a systematic bias;
+    the absolute and percentage means show the typical size of a revision.
+    """
+    history = revision_history(stg)
+    rev = F.col("revision")
+    pct = F.abs(F.try_divide(rev, F.abs(F.col("first_value")))) * 100
+    return history.groupBy("series_name").agg(
+        F.count(F.lit(1)).cast("long").alias("series_months"),
+        F.count_if(F.col("first_value") != F.col("latest_value")).cast("long")
+        .alias("revised_months"),
+        F.avg(rev).alias("mean_revision"),
+        F.avg(F.abs(rev)).alias("mean_abs_revision"),
+        F.avg(pct).alias("mean_abs_revision_pct"),
+        F.max("versions").cast("long").alias("max_versions"))

@@ -46,6 +46,8 @@ CASES = [
     (analysis.vintage_revision_triangle, analysis.VINTAGE_REVISION_TRIANGLE_SQL),
     (analysis.event_window_comparison, analysis.EVENT_WINDOW_COMPARISON_SQL),
     (analysis.category_share_of_headline, analysis.CATEGORY_SHARE_OF_HEADLINE_SQL),
+    (analysis.first_release_bias, analysis.FIRST_RELEASE_BIAS_SQL),
+    (analysis.seasonal_index, analysis.SEASONAL_INDEX_SQL),
 ]
 
 
@@ -207,3 +209,34 @@ def test_category_share_of_headline_by_direction(spark):
     exports = got[("export", "agrifood")]
     assert exports["headline_value"] is None and exports["share_pct"] is None
     assert exports["components_exceed"] is None
+
+
+def test_first_release_bias_per_series(spark):
+    from panelmart.operators.vintages import first_release_bias
+    rows = [("s", "2020-01-01", 100.0, "2020-02-01T00:00:00"),
+            ("s", "2020-01-01", 110.0, "2020-03-01T00:00:00"),
+            ("s", "2020-02-01", 50.0, "2020-03-01T00:00:00"),
+            ("s", "2020-03-01", 0.0, "2020-04-01T00:00:00"),
+            ("s", "2020-03-01", 4.0, "2020-05-01T00:00:00"),
+            ("s", "2020-04-01", 9.0, None)]
+    stg = spark.createDataFrame([(s, _d(d), v, "u", "x", t) for s, d, v, t in rows],
+                                "series_name string, trade_date date, value_gbp_m double, "
+                                "unit string, source string, ingested_at string")
+    r = first_release_bias(stg).first()
+    assert (r["series_months"], r["revised_months"], r["max_versions"]) == (3, 2, 2)
+    assert r["mean_revision"] == 14.0 / 3 and r["mean_abs_revision"] == 14.0 / 3
+    # The zero first release has no percentage; the mean covers the other two months.
+    assert r["mean_abs_revision_pct"] == 5.0
+
+
+def test_seasonal_index_by_calendar_month(spark):
+    from panelmart.operators.analytics import seasonal_index
+    rows = [("2020-01-01", 10.0), ("2021-01-01", 30.0), ("2020-07-01", 40.0),
+            ("2020-07-20", 20.0)]
+    latest = spark.createDataFrame([("s", _d(d), v) for d, v in rows],
+                                   "series_name string, trade_date date, value_gbp_m double")
+    got = {r["month_of_year"]: r for r in seasonal_index(latest).collect()}
+    assert got[1]["years"] == 2 and got[1]["mean_level"] == 20.0
+    assert got[7]["years"] == 1 and got[7]["mean_level"] == 60.0
+    assert got[1]["series_mean"] == 100.0 / 3
+    assert abs(got[7]["seasonal_index"] - 1.8) < 1e-12
