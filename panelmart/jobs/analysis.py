@@ -117,6 +117,11 @@ def category_share_of_headline(spark: SparkSession, tables_dir: str) -> DataFram
                                               _catalogue(spark, tables_dir))
 
 
+def trade_balance_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rollups.trade_balance_by_category(latest_vintages(spark, tables_dir),
+                                             _catalogue(spark, tables_dir))
+
+
 def date_event_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     dates = _stg(spark, tables_dir).select("trade_date")
     return events.date_event_bridge(dates, _events(spark, tables_dir), "trade_date")
@@ -446,3 +451,24 @@ SELECT series_name, month_of_year, years, mean_level, series_mean,
        mean_level / NULLIF(series_mean, 0) AS seasonal_index
 FROM z
 """
+
+TRADE_BALANCE_BY_CATEGORY_SQL = f"""{_STG}, {_LATEST},
+r AS (SELECT {DIRECTION_CASE_SQL.format(s='l.series_name')} AS trade_direction,
+             c.commodity_category, CAST(date_trunc('month', l.trade_date) AS DATE) AS month,
+             l.series_name, l.value_gbp_m
+      FROM latest l LEFT JOIN series_catalogue c ON c.series_id = l.series_name),
+g AS (SELECT commodity_category, month,
+             sum(value_gbp_m) FILTER (WHERE trade_direction = 'export') AS exports_value,
+             sum(value_gbp_m) FILTER (WHERE trade_direction = 'import') AS imports_value,
+             CAST(count(DISTINCT series_name) FILTER (WHERE trade_direction = 'export') AS BIGINT)
+                 AS export_series,
+             CAST(count(DISTINCT series_name) FILTER (WHERE trade_direction = 'import') AS BIGINT)
+                 AS import_series
+      FROM r WHERE commodity_category IS NOT NULL AND commodity_category <> 'headline'
+                   AND trade_direction IS NOT NULL
+      GROUP BY 1, 2)
+SELECT commodity_category, month, exports_value, imports_value,
+       COALESCE(exports_value, 0) - COALESCE(imports_value, 0) AS balance,
+       export_series, import_series
+FROM g
+"""

@@ -71,3 +71,34 @@ def category_share_of_headline(latest: DataFrame, catalogue: DataFrame,
         "trade_direction", "month", "commodity_category", "series", "category_value",
         "headline_value", (F.round(share * 100) / 100).alias("share_pct"), "components_value",
         (F.col("components_value") > F.col("headline_value")).alias("components_exceed"))
+
+
+def trade_balance_by_category(latest: DataFrame, catalogue: DataFrame,
+                              headline: str = HEADLINE_CATEGORY) -> DataFrame:
+    """Exports minus imports per commodity category and calendar month.
+
+    Direction follows the series name as in the fact, so re-exports count as exports.
+    Headline totals are left out, since they would count their components twice; a
+    side with no series that month counts as zero in the balance and its value is null.
+    Values are summed per (category, month, direction) first, so the second step sees
+    at most two rows per category-month.
+    """
+    rows = with_category(latest, catalogue).withColumn("trade_direction",
+                                                       trade_direction("series_name"))
+    per_side = rows.filter(F.col("commodity_category").isNotNull()
+                           & (F.col("commodity_category") != headline)
+                           & F.col("trade_direction").isNotNull()).groupBy(
+        "commodity_category", month_start("trade_date").alias("month"), "trade_direction").agg(
+        F.sum("value_gbp_m").alias("_value"), F.count_distinct("series_name").alias("_series"))
+    side = {d: F.col("trade_direction") == d for d in ("export", "import")}
+    agg = per_side.groupBy("commodity_category", "month").agg(
+        F.max(F.when(side["export"], F.col("_value"))).alias("exports_value"),
+        F.max(F.when(side["import"], F.col("_value"))).alias("imports_value"),
+        F.coalesce(F.max(F.when(side["export"], F.col("_series"))), F.lit(0)).cast("long")
+        .alias("export_series"),
+        F.coalesce(F.max(F.when(side["import"], F.col("_series"))), F.lit(0)).cast("long")
+        .alias("import_series"))
+    balance = (F.coalesce(F.col("exports_value"), F.lit(0.0))
+               - F.coalesce(F.col("imports_value"), F.lit(0.0)))
+    return agg.select("commodity_category", "month", "exports_value", "imports_value",
+                      balance.alias("balance"), "export_series", "import_series")

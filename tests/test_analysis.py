@@ -48,6 +48,7 @@ CASES = [
     (analysis.category_share_of_headline, analysis.CATEGORY_SHARE_OF_HEADLINE_SQL),
     (analysis.first_release_bias, analysis.FIRST_RELEASE_BIAS_SQL),
     (analysis.seasonal_index, analysis.SEASONAL_INDEX_SQL),
+    (analysis.trade_balance_by_category, analysis.TRADE_BALANCE_BY_CATEGORY_SQL),
 ]
 
 
@@ -240,3 +241,20 @@ def test_seasonal_index_by_calendar_month(spark):
     assert got[7]["years"] == 1 and got[7]["mean_level"] == 60.0
     assert got[1]["series_mean"] == 100.0 / 3
     assert abs(got[7]["seasonal_index"] - 1.8) < 1e-12
+
+
+def test_trade_balance_by_category(spark):
+    from panelmart.operators.rollups import trade_balance_by_category
+    m = _d("2021-01-01")
+    rows = [("exports_grain_a", m, 30.0), ("re_exports_grain_b", m, 5.0),
+            ("imports_grain_c", m, 50.0), ("imports_coal_d", m, 7.0),
+            ("imports_all_goods_total", m, 999.0), ("grain_stocks", m, 3.0)]
+    latest = spark.createDataFrame(rows, "series_name string, trade_date date, value_gbp_m double")
+    catalogue = spark.createDataFrame(
+        [("exports_grain_a", "agrifood"), ("re_exports_grain_b", "agrifood"),
+         ("imports_grain_c", "agrifood"), ("imports_coal_d", "energy"),
+         ("imports_all_goods_total", "headline"), ("grain_stocks", "agrifood")],
+        "series_id string, commodity_category string")
+    got = {r["commodity_category"]: tuple(r)[2:]
+           for r in trade_balance_by_category(latest, catalogue).collect()}
+    assert got == {"agrifood": (35.0, 50.0, -15.0, 2, 1), "energy": (None, 7.0, -7.0, 0, 1)}
