@@ -5,6 +5,7 @@ coverage, catalogue gaps, category roll-ups and event overlays.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelmart.jobs.model import (
     BUILD_DIM_DATE_SQL,
@@ -155,9 +156,14 @@ def vintage_revision_triangle(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def event_window_comparison(spark: SparkSession, tables_dir: str,
                             before_months: int = events.DEFAULT_BEFORE_MONTHS) -> DataFrame:
-    """Mean latest level of each series before each event against the mean during it."""
+    """Mean latest level of each series before each event against the mean during it.
+
+    Latest vintages keep every staged (series, date), so the newest staged date bounds
+    open-ended events; it comes from a scan of one column instead of the aggregation.
+    """
+    newest = _stg(spark, tables_dir).agg(F.max("trade_date").alias("d")).first()["d"]
     return events.event_window_comparison(latest_vintages(spark, tables_dir),
-                                          _events(spark, tables_dir), before_months)
+                                          _events(spark, tables_dir), before_months, newest)
 
 
 def stored_event_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:

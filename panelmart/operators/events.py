@@ -111,7 +111,8 @@ DEFAULT_BEFORE_MONTHS = 6
 
 
 def event_window_comparison(levels: DataFrame, events: DataFrame,
-                            before_months: int = DEFAULT_BEFORE_MONTHS) -> DataFrame:
+                            before_months: int = DEFAULT_BEFORE_MONTHS,
+                            open_until=None) -> DataFrame:
     """Per event and series: mean level before the event against the mean while it runs.
 
     levels holds one value per (series_name, trade_date), such as the latest vintages.
@@ -119,9 +120,11 @@ def event_window_comparison(levels: DataFrame, events: DataFrame,
     start month up to the day before the start; the during window is the event's own
     interval (open-ended events run to the last observed date). Events are expanded to
     the months they and their before window touch and equi-joined on month, then the
-    exact bounds pick the phase, so the cost follows the matching rows.
+    exact bounds pick the phase, so the cost follows the matching rows. open_until, when
+    given, is the last date any level can have (such as the latest staged date); it
+    saves a pass over levels to find it.
     """
-    last = _latest(levels, "trade_date")
+    last = _latest(levels, "trade_date") if open_until is None else open_until
     valid = _valid(events).withColumn("_from", F.add_months(month_start("start_date"),
                                                             -before_months))
     until = F.lit(last).cast("date")
