@@ -158,16 +158,19 @@ def year_on_year(latest: DataFrame) -> DataFrame:
     The level of a month is the sum of the series' latest-vintage values dated in it
     (almost always one row). Months are matched by calendar, not by row position, so a
     missing month never shifts the comparison the way the row-based month-on-month does.
-    Both sides are one row per (series, month), so the self-join carries no repeats.
+    After the aggregation a series has one row per calendar month, so a window over its
+    months (a range frame exactly twelve months back) finds the prior year in one pass.
     """
     monthly = latest.groupBy("series_name", month_start("trade_date").alias("month")).agg(
         F.sum("value_gbp_m").alias("value_gbp_m"),
         F.count(F.lit(1)).cast("long").alias("observations"))
-    prior = monthly.select("series_name", F.add_months("month", 12).alias("month"),
-                           F.col("value_gbp_m").alias("prior_year_value"))
-    joined = monthly.join(prior, ["series_name", "month"], "left")
+    index = F.year("month") * 12 + F.month("month")
+    year_back = (Window.partitionBy("series_name").orderBy(index.cast("long"))
+                 .rangeBetween(-12, -12))
+    prior = F.max("value_gbp_m").over(year_back)
+    with_prior = monthly.select("*", prior.alias("prior_year_value"))
     change = F.col("value_gbp_m") - F.col("prior_year_value")
-    return joined.select(
+    return with_prior.select(
         "series_name", "month", "value_gbp_m", "observations", "prior_year_value",
         change.alias("yoy_change"),
         (F.round(F.try_divide(change, F.col("prior_year_value")) * 100 * 100) / 100)

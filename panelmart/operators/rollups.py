@@ -50,7 +50,8 @@ def category_share_of_headline(latest: DataFrame, catalogue: DataFrame,
     date. Components are the non-headline categories of the same direction, so import
     categories are measured against the import headline. components_exceed flags months
     whose components together sum to more than the headline. Every input is first summed
-    to one row per (direction, category, month) before any join.
+    to one row per (direction, category, month); a window over each (direction, month),
+    which holds one row per category, then adds the headline and the components' sum.
     """
     rows = with_category(latest, catalogue).withColumn("trade_direction",
                                                        trade_direction("series_name"))
@@ -60,14 +61,14 @@ def category_share_of_headline(latest: DataFrame, catalogue: DataFrame,
         F.sum("value_gbp_m").alias("category_value"),
         F.count_distinct("series_name").cast("long").alias("series"))
     is_head = F.col("commodity_category") == headline
-    heads = monthly.filter(is_head).select("trade_direction", "month",
-                                           F.col("category_value").alias("headline_value"))
-    parts = monthly.filter(~is_head)
     per_month = Window.partitionBy("trade_direction", "month")
-    joined = parts.join(heads, ["trade_direction", "month"], "left").withColumn(
-        "components_value", F.sum("category_value").over(per_month))
+    framed = monthly.select(
+        "*", F.max(F.when(is_head, F.col("category_value"))).over(per_month)
+        .alias("headline_value"),
+        F.sum(F.when(~is_head, F.col("category_value"))).over(per_month)
+        .alias("components_value"))
     share = F.try_divide(F.col("category_value"), F.col("headline_value")) * 100
-    return joined.select(
+    return framed.filter(~is_head).select(
         "trade_direction", "month", "commodity_category", "series", "category_value",
         "headline_value", (F.round(share * 100) / 100).alias("share_pct"), "components_value",
         (F.col("components_value") > F.col("headline_value")).alias("components_exceed"))
