@@ -28,8 +28,10 @@ def learn_lexicon(sample: DataFrame, least_weight: float = 1.0) -> dict[str, flo
     margin for terms seen in few toxic documents; terms under ``least_weight`` are left out.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)\w+"), 0))
-    stems = F.flatten(F.array(*[F.transform(F.filter("w", lambda w, n=n: F.length(w) >= n),
-                                            lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit("*"))) for n in STEM_LENGTHS]))
+    def stems_of(n: int) -> Column:
+        return F.transform(F.filter("w", lambda w: F.length(w) >= n), lambda w: F.concat(F.substring(w, 1, n), F.lit("*")))
+
+    stems = F.flatten(F.array(*map(stems_of, STEM_LENGTHS)))
     terms = (sample.where("text is not null").select("label", words.alias("w"))
              .select("label", F.explode(F.array_distinct(F.concat("w", stems))).alias("term")))
     totals = sample.agg(F.sum("label"), F.count("*")).first()
