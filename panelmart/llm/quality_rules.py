@@ -88,13 +88,16 @@ def with_rules(docs: DataFrame, weights: list[float], min_likeness: float = -0.2
                           lambda a: a["n"])
     grams = _grams(F.col("_ends"), len(weights))
     total = F.aggregate(grams, F.lit(0.0), lambda s, g: s + F.get(table, g))
-    rows = rows.select(
-        *own, n.cast("long").alias("n_words"),
+    judged = F.struct(
+        n.cast("long").alias("n_words"),
         F.length(F.translate(text, SPACES, "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
         (total / F.greatest(n - 1, F.lit(1))).alias("likeness"))
+    # a later filter on these columns stops at the explode; pushed below it, it would repeat
+    # every expression it depends on many times over
+    rows = rows.select(*own, F.explode(F.array(judged)).alias("_judged")).select(*own, "_judged.*")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return (rows.withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("likeness") >= min_likeness)))
