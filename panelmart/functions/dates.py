@@ -27,7 +27,7 @@ DEFAULT_ERAS: list[tuple[str, dt.date | None]] = [
 DEFAULT_ORIGIN = dt.date(2016, 1, 1)
 DEFAULT_LAST_MONTH = dt.date(2025, 12, 1)
 
-_MONTH_TEXT = r"^[0-9]{4} [A-Za-z]{3}$"
+_MONTH_TEXT = r"^[0-9]{4} [A-Za-z]{3}\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -43,11 +43,6 @@ def parse_month_text(col: Column | str) -> Column:
     return F.when(ok, F.make_date(F.substring(c, 1, 4).cast("int"), month.cast("int"), F.lit(1)))
 
 
-def is_month_text(col: Column | str) -> Column:
-    """True when parse_month_text accepts the text."""
-    return parse_month_text(col).isNotNull()
-
-
 def month_start(col: Column | str) -> Column:
     """First day of the date's month, as a date."""
     return F.trunc(_c(col), "month")
@@ -60,10 +55,6 @@ def months_between_starts(origin: dt.date | Column, col: Column | str) -> Column
     return ((F.year(c) - F.year(o)) * 12 + (F.month(c) - F.month(o))).cast("int")
 
 
-def add_months_col(origin: dt.date, months: Column) -> Column:
-    return F.add_months(F.lit(origin), months)
-
-
 def era_label(col: Column | str, eras: Sequence[tuple[str, dt.date | None]] = DEFAULT_ERAS) -> Column:
     """Label of the first era whose exclusive upper bound lies after the date."""
     c = _c(col)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmart.functions.text import trim_zs
@@ -29,8 +29,8 @@ def heavy_series(raw: DataFrame, min_share: float = DEFAULT_HOT_SHARE) -> DataFr
     """
     per = raw.groupBy(trim_zs("series").alias("series")).agg(
         F.count(F.lit(1)).alias("rows_estimate"))
-    total = F.sum("rows_estimate").over(Window.partitionBy())
-    return (per.withColumn("_total", total)
+    total = raw.agg(F.count(F.lit(1)).alias("_total"))  # one row
+    return (per.crossJoin(F.broadcast(total))
             .filter(F.col("series").isNotNull()
                     & (F.col("rows_estimate") >= F.col("_total") * min_share))
             .select("series", F.col("rows_estimate").cast("long")))

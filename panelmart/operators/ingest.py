@@ -17,7 +17,9 @@ from panelmart.functions.text import strip_upper
 from panelmart.operators.joins import join_lookup
 
 # Declared element schema: only date and value are read; other keys are ignored.
-PAYLOAD_SCHEMA = "struct<months: array<struct<date: string, value: string>>>"
+ELEMENT_SCHEMA = "struct<date: string, value: string>"
+# A bare number after either key; quoted before parsing, so that its text stays as written.
+BARE_NUMBER = r'("(?:date|value)"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
 
 DEFAULT_UNIT = "GBP_million"
 DEFAULT_SOURCE = "FEED_MTS"
@@ -27,17 +29,25 @@ RAW_COLUMNS = ["payload_id", "period", "value", "series", "unit", "source", "ing
 
 
 def _is_object(body: Column) -> Column:
-    """True when the body is one valid JSON object (keys parse and the text is {...})."""
-    trimmed = F.trim(body)
-    return (body.isNotNull() & F.json_object_keys(body).isNotNull()
-            & trimmed.startswith("{") & trimmed.endswith("}"))
+    """True when the body is exactly one JSON value and that value is an object.
+
+    Put between brackets, one value makes an array of one entry; text after the value, or a
+    second value, does not.
+    """
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")
+    return (F.size(values) == 1) & body.rlike(r"\A[ \t\r\n]*\{")
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Add _object (body is one JSON object) and _months (the months array, or null)."""
+    """Add _object (body is one JSON object) and _months (the months array, or null).
+
+    Elements are parsed one by one: one that is no object becomes an element of nulls.
+    """
     body = F.col("body")
     obj = _is_object(body)
-    months = F.when(obj, F.from_json(body, PAYLOAD_SCHEMA).getField("months"))
+    quoted = F.regexp_replace(body, BARE_NUMBER, '$1"$2"')
+    texts = F.from_json(quoted, "struct<months: array<string>>").getField("months")
+    months = F.when(obj, F.transform(texts, lambda x: F.from_json(x, ELEMENT_SCHEMA)))
     return payloads.withColumn("_object", F.coalesce(obj, F.lit(False))).withColumn("_months",
                                                                                     months)
 

@@ -1,24 +1,14 @@
-"""Joins against lookup tables whose size is checked before they are broadcast."""
+"""Joins against lookup tables."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# A lookup side up to this many rows is broadcast; beyond it Spark shuffles both sides and
-# adaptive execution splits skewed partitions.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when df has at most max_rows rows; reads no more than max_rows + 1 of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def join_lookup(big: DataFrame, lookup: DataFrame, on: str | Sequence[str] | Column,
-                how: str = "left", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a lookup table, broadcasting it only when its row count is within max_rows."""
-    side = F.broadcast(lookup) if is_small(lookup, max_rows) else lookup
-    return big.join(side, on, how)
+                how: str = "left") -> DataFrame:
+    """Join a lookup table. Spark broadcasts it if its bytes are few enough, and otherwise
+    shuffles both sides, splitting skewed partitions as it runs."""
+    return big.join(lookup, on, how)

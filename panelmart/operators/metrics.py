@@ -69,8 +69,7 @@ def trailing_metrics(df: DataFrame, key: str = "series_id",
     """Add the four rounded metrics to every row of df; the row count does not change.
 
     Series with at most chunk_rows rows are windowed whole, one partition each. Series
-    above that (at most rows / chunk_rows of them, so their names are broadcast safely)
-    go through the chunked path. Counting rows per series is one aggregation combined
+    above that (at most rows / chunk_rows of them) go through the chunked path. Counting rows per series is one aggregation combined
     before its shuffle.
     """
     if chunk_rows <= LOOKBACK_ROWS:
@@ -79,7 +78,6 @@ def trailing_metrics(df: DataFrame, key: str = "series_id",
     hot = sizes.filter(F.col("_rows") > chunk_rows).select(key)
     if hot.isEmpty():
         return whole_series_metrics(df, key, order, value)
-    hot_keys = F.broadcast(hot)
-    cold = whole_series_metrics(df.join(hot_keys, key, "left_anti"), key, order, value)
-    split = chunked_metrics(df.join(hot_keys, key, "left_semi"), key, order, value, chunk_rows)
+    cold = whole_series_metrics(df.join(hot, key, "left_anti"), key, order, value)
+    split = chunked_metrics(df.join(hot, key, "left_semi"), key, order, value, chunk_rows)
     return cold.unionByName(split.select(*cold.columns))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,16 +100,16 @@ def profile_panel(raw: DataFrame, period: str = "period", series: str = "series"
 def landing_volume_by_series(raw: DataFrame) -> DataFrame:
     """Rows, share of all rows, distinct periods and landing span per trimmed series name.
 
-    Null names form their own group so the total counts every row; the total is a sum
-    over the per-name groups, which number no more than the distinct series.
+    Null names form their own group so the total counts every row; the total is one
+    row, attached to every group.
     """
     per = (raw.groupBy(trim_zs("series").alias("series"))
            .agg(F.count(F.lit(1)).alias("rows"),
                 F.count_distinct("period").alias("distinct_periods"),
                 F.min("ingested_at").alias("first_landed"),
                 F.max("ingested_at").alias("last_landed")))
-    total = F.sum("rows").over(Window.partitionBy())
-    return per.withColumn("_total", total).filter(F.col("series").isNotNull()).select(
+    total = raw.agg(F.count(F.lit(1)).alias("_total"))  # one row
+    return per.crossJoin(F.broadcast(total)).filter(F.col("series").isNotNull()).select(
         "series", F.col("rows").cast("long"), (F.col("rows") / F.col("_total")).alias("share"),
         F.col("distinct_periods").cast("long"), "first_landed", "last_landed")
 

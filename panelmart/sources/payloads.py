@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 def read_payload_files(spark: SparkSession, path: str, glob: str = "*.json") -> DataFrame:
     """(payload_id, series_code, fetched_at, http_status, body) from whole-text files."""
-    docs = (spark.read.option("wholetext", "true").option("pathGlobFilter", glob)
-            .option("recursiveFileLookup", "true").text(path)
+    docs = (spark.read.text(path, wholetext=True, pathGlobFilter=glob, recursiveFileLookup=True)
             .select(F.col("value").alias("body"),
                     F.col("_metadata.file_path").alias("_path"),
                     F.col("_metadata.file_name").alias("_name"),

@@ -50,8 +50,3 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def local_path(path: str) -> str:
     """Strip a file: scheme so plain Python file access works on local paths."""
     return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local(path: str) -> bool:
-    p = local_path(path)
-    return "://" not in p and os.path.isabs(p)

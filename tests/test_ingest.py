@@ -56,15 +56,45 @@ def test_worked_payloads(spark):
     assert status["rows"] == 7 and status["no_data"] is False
 
 
+def test_odd_json_keeps_its_rows(spark):
+    codes = spark.createDataFrame([("ELTQ", "uk_imports_fuels")], "code string, series string")
+    one = '{"months":[{"date":"2019 JAN","value":"12.5"}]}'
+    # bodies made up for the test
+    p = _payloads(spark, [f"\n {one}\r\n", f"{one} more", f"{one}{one}",
+                          '{"months":[5,"x",{"date":"2019 FEB","value":"1"}]}',
+                          '{"months":[{"date":"2019 JAN","value":1.50},{"date":"2019 FEB","value":1.2345e+03}]}',
+                          '{"months":[{"date":"2019 JAN\\n","value":"12.5\\n"}]}', f'"{{}}"', f"{one},{one}"])
+    got = [(r["payload_id"], r["element_index"], r["date_text"], r["value_text"]) for r in
+           ops.flatten_months(p).orderBy("payload_id", "element_index").collect()]
+    assert got == [(1, 0, "2019 JAN", "12.5"), (4, 0, None, None), (4, 1, None, None), (4, 2, "2019 FEB", "1"),
+                   (5, 0, "2019 JAN", "1.50"), (5, 1, "2019 FEB", "1.2345e+03"), (6, 0, "2019 JAN\n", "12.5\n")]
+    last = ops.ingest(p, codes).where("payload_id = 6").first()
+    assert last["period"] is None and last["value"] is None
+    assert {r["payload_id"]: r["reason"] for r in ops.invalid_payloads(p).collect()} == \
+        {2: "not_json", 3: "not_json", 7: "not_json", 8: "not_json"}
+
+
+def test_payload_files_are_one_row_each(spark, tmp_path):
+    from panelmart.sources.payloads import read_payload_files
+    texts = {"AAAA": '{\n  "months": [\n    {"date": "2019 JAN", "value": "1"}\n  ]\n}\n',
+             "BBBB": '{"months":[]}', "CCCC": "{broken\n"}
+    for code, text in texts.items():
+        (tmp_path / f"{code}.json").write_text(text)
+    got = read_payload_files(spark, str(tmp_path))
+    assert {r["series_code"]: r["body"] for r in got.collect()} == texts
+    assert [r["date_text"] for r in ops.flatten_months(got).collect()] == ["2019 JAN"]
+
+
 def test_empty_run_keeps_previous_raw_panel(spark):
     from panelmart.jobs.ingest import land_raw_panel
+    from panelmart.jobs.model import warehouse
     first = spark.createDataFrame([(1, dt.date(2020, 1, 1), 1.0, "s", "u", "x", "t")],
                                   "payload_id long, period date, value double, series string, "
                                   "unit string, source string, ingested_at string")
     name = "raw_panel_keep_test"
     land_raw_panel(spark, first, name)
-    kept = land_raw_panel(spark, first.limit(0), name)
-    assert kept.count() == 1
+    assert land_raw_panel(spark, first.limit(0), name).count() == 0
+    assert warehouse(spark).read(name).count() == 1
 
 
 def test_stale_series_measures_from_the_newest_fetch(spark):
