@@ -19,12 +19,14 @@ import zlib
 
 import numpy as np
 
-MAGIC = b"TKC1"
+MAGIC = b"TKC2"
 HEADER = struct.Struct("<4sIIII")  # magic, ids, lanes, vocabulary, CRC-32 of ids
 TOTAL_BITS = 24  # of the code range that one id's share is a whole number of
 COUNT_BITS = 20  # of the order-0 counts' total
 ORDER_2_BITS = 18
 TOP = 3  # highest confidence of a prediction
+#: What a table entry's confidence, 0 to 3, changes by: first after wrong, then after right guesses.
+CONFIDENCE_STEP = np.array([0, -1, -1, -2, 1, 1, 1, 0], np.int32)
 LOW_WORD = np.uint64(0xFFFFFFFF)
 WORD = np.uint64(32)
 
@@ -38,32 +40,36 @@ class _Model:
 
     def __init__(self, vocabulary: int, lanes: int) -> None:
         self.size = vocabulary
-        self.next1 = np.zeros(vocabulary, np.int64)  # id << 2 | confidence
-        self.next2 = np.zeros(1 << ORDER_2_BITS, np.int64)
+        self.next1 = np.zeros(vocabulary, np.int32)  # id << 2 | confidence
+        self.next2 = np.zeros(1 << ORDER_2_BITS, np.int32)
         self.counts = np.ones(vocabulary, np.int64)
         self.last = np.zeros(lanes, np.int64)
         self.before = np.zeros(lanes, np.int64)
-        self.seen: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self.seen: list[tuple[np.ndarray, np.ndarray]] = []
         self.hits = np.ones((2, (TOP + 1) ** 2))
         self.tries = np.full((TOP + 1) ** 2, 16.0)
         self.steps, self.due = 0, 1
         self._refresh()
 
     def predict(self) -> None:
-        self.at2 = ((self.before * 0x9E3779B1 + self.last * 0x85EBCA6B) >> 12) & ((1 << ORDER_2_BITS) - 1)
-        two, one = self.next2[self.at2], self.next1[self.last]
-        self.two, self.one = two >> 2, one >> 2
-        self.c2, self.c1 = two & TOP, one & TOP
-        self.state = self.c2 * (TOP + 1) + self.c1
-        self.w2, self.w12 = self.share2[self.state], self.share12[self.state]
-
-    def learn(self, ids: np.ndarray) -> None:
-        hit2, hit1 = ids == self.two, ids == self.one
-        for table, at, guess, sure, hit in ((self.next2, self.at2, self.two, self.c2, hit2),
-                                            (self.next1, self.last, self.one, self.c1, hit1)):
-            kept = np.where(hit | (sure > 0), guess, ids)
-            table[at] = kept << 2 | np.where(hit, np.minimum(sure + 1, TOP), sure >> 1)
-        self.seen.append((ids, self.state, np.where(hit2, 1, np.where(hit1, 2, 0))))
+        self.at2 = (self.before * 0x9E37 + self.last) & ((1 << ORDER_2_BITS) - 1)
+        self.entry2, self.entry1 = self.next2.take(self.at2), self.next1.take(self.last)
+        self.two, self.one = self.entry2 >> 2, self.entry1 >> 2
+        self.c2, self.c1 = (self.entry2 & TOP).astype(np.int8), (self.entry1 & TOP).astype(np.int8)
+        self.state = self.c2 << 2 | self.c1
+        self.w2, self.w12 = self.share2.take(self.state), self.share12.take(self.state)
+
+    def learn(self, ids: np.ndarray, hit2: np.ndarray, hit1: np.ndarray) -> None:
+        """Take in the ids that came, and which of the predictions named them."""
+        hit2, hit1 = hit2.view(np.int8), hit1.view(np.int8)
+        fresh = ids.astype(np.int32) << 2
+        for table, at, entry, sure, hit in ((self.next2, self.at2, self.entry2, self.c2, hit2),
+                                            (self.next1, self.last, self.entry1, self.c1, hit1)):
+            case = hit << 2 | sure
+            entry = entry + CONFIDENCE_STEP.take(case)
+            np.copyto(entry, fresh, where=case == 0)  # a wrong guess without confidence gives way
+            table[at] = entry
+        self.seen.append((ids, self.state << 2 | hit2 << 1 | hit1))
         self.before, self.last = self.last, ids
         self.steps += 1
         if self.steps == self.due:
@@ -73,13 +79,12 @@ class _Model:
     def _refresh(self) -> None:
         """Count the steps since the last time, and set the shares from all counts."""
         if self.seen:
-            ids, state, hit = (np.concatenate(x) for x in zip(*self.seen, strict=True))
+            ids, cases = (np.concatenate(x) for x in zip(*self.seen, strict=True))
             self.seen = []
             self.counts += 32 * np.bincount(ids, minlength=self.size)
-            n = len(self.tries)
-            self.tries += np.bincount(state, minlength=n)
-            for k in (0, 1):
-                self.hits[k] += np.bincount(state[hit == k + 1], minlength=n)
+            missed, only1, only2, both = np.bincount(cases, minlength=4 * len(self.tries)).reshape(-1, 4).T
+            self.tries += missed + only1 + only2 + both
+            self.hits += only2 + both, only1
         room = (1 << TOTAL_BITS) - (1 << (TOTAL_BITS - 3))  # an eighth is left to order 0 at least
         two, one = (room * (h / self.tries) for h in self.hits)
         self.share2 = two.astype(np.int64) + 1
@@ -87,6 +92,13 @@ class _Model:
         ends = np.cumsum(self.counts)
         spare = (1 << COUNT_BITS) - self.size  # every id keeps a share of 1 besides
         self.cum = np.r_[0, ends * spare // ends[-1] + np.arange(1, self.size + 1)]
+        self.owners = None
+
+    def owner(self, place: np.ndarray) -> np.ndarray:
+        """The ids whose order-0 shares hold these places."""
+        if self.owners is None:
+            self.owners = np.repeat(np.arange(self.size, dtype=np.int32), np.diff(self.cum))
+        return self.owners.take(place)
 
 
 def _renormalise(low: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,17 +129,17 @@ def encode_block(ids: np.ndarray) -> bytes:
     for row in grid:
         model.predict()
         rest = (1 << TOTAL_BITS) - model.w12
-        start = model.w12 + (model.cum[row] * rest >> COUNT_BITS)
-        stop = model.w12 + (model.cum[row + 1] * rest >> COUNT_BITS)
-        hit2 = row == model.two
-        hit1 = (row == model.one) & ~hit2
-        start = np.where(hit2, 0, np.where(hit1, model.w2, start))
-        stop = np.where(hit2, model.w2, np.where(hit1, model.w12, stop))
+        start = model.w12 + (model.cum.take(row) * rest >> COUNT_BITS)
+        stop = model.w12 + (model.cum[1:].take(row) * rest >> COUNT_BITS)
+        hit2, hit1 = row == model.two, row == model.one
+        for hit, first, last in ((hit1, model.w2, model.w12), (hit2, 0, model.w2)):  # order 2 comes first
+            np.copyto(start, first, where=hit)
+            np.copyto(stop, last, where=hit)
         unit = span >> np.uint64(TOTAL_BITS)
-        low += unit * start.astype(np.uint64)
-        span = unit * (stop - start).astype(np.uint64)
+        low += unit * start.view(np.uint64)
+        span = unit * (stop - start).view(np.uint64)
         sent.append(_renormalise(low, span))
-        model.learn(row)
+        model.learn(row, hit2, hit1)
     everyone = np.arange(lanes)
     sent += [(everyone, low >> WORD), (everyone, low & LOW_WORD)]
     lane = np.concatenate([x[0] for x in sent])
@@ -165,19 +177,20 @@ def _decode(n: int, lanes: int, size: int, lengths: np.ndarray, words: np.ndarra
         rest = (1 << TOTAL_BITS) - model.w12
         unit = span >> np.uint64(TOTAL_BITS)
         value = np.minimum((code - low) // unit, np.uint64((1 << TOTAL_BITS) - 1)).astype(np.int64)
-        row = np.where(value < model.w2, model.two, model.one)
-        start, stop = np.where(value < model.w2, 0, model.w2), np.where(value < model.w2, model.w2, model.w12)
-        miss = np.flatnonzero(value >= model.w12)
-        v, r, base = value[miss] - model.w12[miss], rest[miss], model.w12[miss]
-        found = np.searchsorted(model.cum, (((v + 1) << COUNT_BITS) - 1) // r, "right") - 1
+        in2, missed = value < model.w2, value >= model.w12
+        row = np.where(in2, model.two, model.one).astype(np.int64)
+        start, stop = np.where(in2, 0, model.w2), np.where(in2, model.w2, model.w12)
+        miss = np.flatnonzero(missed)
+        r, base = rest[miss], model.w12[miss]
+        found = model.owner((((value[miss] - base + 1) << COUNT_BITS) - 1) // r)
         row[miss] = found
-        start[miss] = base + (model.cum[found] * r >> COUNT_BITS)
-        stop[miss] = base + (model.cum[found + 1] * r >> COUNT_BITS)
-        low += unit * start.astype(np.uint64)
-        span = unit * (stop - start).astype(np.uint64)
+        start[miss] = base + (model.cum.take(found) * r >> COUNT_BITS)
+        stop[miss] = base + (model.cum[1:].take(found) * r >> COUNT_BITS)
+        low += unit * start.view(np.uint64)
+        span = unit * (stop - start).view(np.uint64)
         moved, _ = _renormalise(low, span)
         code[moved] = code[moved] << WORD | words[np.minimum(at[moved], len(words) - 1)]
         at[moved] += 1
         grid[k] = row
-        model.learn(row)
+        model.learn(row, row == model.two, row == model.one)
     return grid.T.reshape(-1)[:n].astype("<u4")

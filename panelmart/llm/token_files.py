@@ -24,6 +24,7 @@ from panelmart.sources.workspace import run_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
+SPACE = "Ġ"  # how the vocabulary writes a space
 #: Ids after which a block is closed; a document is never split, so a longer one fills its own.
 BLOCK_IDS = 1 << 21
 FILE_SCHEMA = "part int, block int, doc_ids array<long>, lengths array<long>, n_ids long, payload binary"
@@ -37,30 +38,45 @@ class WordEncoder:
     each encoded by the tokenizer itself, are the ids of the text.
     """
 
-    def __init__(self, path: str, remembered: int = 600_000) -> None:
+    def __init__(self, path: str, remembered: int = 300_000) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # known before; what is used again moves back
         self.cut = re.compile(r" (?=\S)")
         self.odd = re.compile(r" (?:\s|$)")
+        self.spaced = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.spaced[i] = token.startswith(SPACE)
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
         first, *rest = text.split(" ") if not self.odd.search(text) else self.cut.split(text)
-        known = self.known
-        missing = {w for w in rest if w not in known}
+        missing = set(rest).difference(self.known)
         if missing:
-            if len(known) + len(missing) > self.remembered:
-                known.clear()
+            if len(self.known) + len(missing) > self.remembered:
+                self.known, self.older = {}, self.known
                 missing = set(rest)
-            new = list(missing)
-            for word, e in zip(new, self._ids([" " + w for w in new]), strict=True):
-                known[word] = e
-        return b"".join([*self._ids([first]), *[known[w] for w in rest]])
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            new = missing.difference(self.older)
+            for word in missing - new:
+                self.known[word] = self.older[word]
+            if new:
+                self._learn(list(new))
+        return b"".join([self._ids(first), *map(self.known.__getitem__, rest)])
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode stretches in one call, and part the ids where one begins with a space."""
+        ids = self._ids(" " + " ".join(words))
+        begins = np.flatnonzero(self.spaced[np.frombuffer(ids, "<u4")]) * 4
+        if len(begins) == len(words):
+            ends = [*begins[1:].tolist(), len(ids)]
+            self.known.update(zip(words, [ids[i:j] for i, j in zip(begins.tolist(), ends, strict=True)], strict=True))
+        else:  # some stretch has more spaces inside
+            self.known.update((w, self._ids(" " + w)) for w in words)
+
+    def _ids(self, text: str) -> bytes:
+        found, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)

@@ -198,3 +198,12 @@ def test_empty_tables(spark, make_docs):
 def test_checksum_column_names_the_ids(make_docs):
     row = token_files.tokenized_documents(make_docs([""])).first()
     assert row["ids_crc32"] == zlib.crc32(b"\0\0\0\0")
+
+
+def test_remembered_stretches_give_the_ids_of_whole_texts():
+    encoder = token_files.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), remembered=8)
+    texts = ["", " ", "a", "one two  three   ", "one two three one", "tab\tand\n\nline  \n end",
+             "a <|endoftext|> b", " début, fin　x ", "four five six seven eight nine ten", "two one"] * 2
+    for text in texts:
+        whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole
