@@ -14,7 +14,6 @@ from panelmart.jobs.model import (
     ERA_CASE_SQL,
     STAGE_TRADE_SQL,
     fact,
-    store_and_read,
 )
 from panelmart.operators import analytics, events, rollups, vintages
 from panelmart.operators.staging import stage_unkeyed
@@ -128,8 +127,14 @@ def date_event_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.date_event_bridge(dates, _events(spark, tables_dir), "trade_date")
 
 
+def _newest_date(spark: SparkSession, tables_dir: str):
+    """The latest staged date, from a scan of the columns that staging filters on."""
+    return _stg(spark, tables_dir).agg(F.max("trade_date").alias("d")).first()["d"]
+
+
 def event_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return events.event_overlay(fact(spark, tables_dir), _events(spark, tables_dir))
+    return events.event_overlay(fact(spark, tables_dir), _events(spark, tables_dir),
+                                _newest_date(spark, tables_dir))
 
 
 def event_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,13 +166,9 @@ def event_window_comparison(spark: SparkSession, tables_dir: str,
     Latest vintages keep every staged (series, date), so the newest staged date bounds
     open-ended events; it comes from a scan of one column instead of the aggregation.
     """
-    newest = _stg(spark, tables_dir).agg(F.max("trade_date").alias("d")).first()["d"]
     return events.event_window_comparison(latest_vintages(spark, tables_dir),
-                                          _events(spark, tables_dir), before_months, newest)
-
-
-def stored_event_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store_and_read(spark, "event_overlay", event_overlay(spark, tables_dir))
+                                          _events(spark, tables_dir), before_months,
+                                          _newest_date(spark, tables_dir))
 
 
 # --- The same results in DuckDB SQL over the input tables ---------------------------------

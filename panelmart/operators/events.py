@@ -53,14 +53,19 @@ def date_event_bridge(dates: DataFrame, events: DataFrame, date_col: str = "date
     return pairs.select("date_id", "event_id")
 
 
-def event_overlay(fact: DataFrame, events: DataFrame) -> DataFrame:
-    """Each fact row paired with every event covering its date."""
-    bridge = date_event_bridge(fact, events)
+def event_overlay(fact: DataFrame, events: DataFrame, open_until=None) -> DataFrame:
+    """Each fact row paired with every event covering its date.
+
+    open_until, when given, is the last date any fact row can have (such as the latest
+    staged date); it saves a pass over the fact to find it.
+    """
+    last = _latest(fact, "date_id") if open_until is None else open_until
     names = events.select("event_id", "event_name")
-    pairs = join_lookup(fact, bridge, "date_id", "inner")
-    pairs = join_lookup(pairs, names, "event_id", "inner")
-    return pairs.select("trade_id", "event_id", "series_id", "date_id", "event_name",
-                        "value_gbp_m", "deviation_from_12m_avg_pct")
+    ev = join_lookup(_bounded_months(events, last), names, "event_id", "inner")
+    pairs = join_lookup(fact.withColumn("_month", month_start("date_id")), ev, "_month", "inner")
+    return pairs.filter(covers(F.col("date_id"))).select(
+        "trade_id", "event_id", "series_id", "date_id", "event_name", "value_gbp_m",
+        "deviation_from_12m_avg_pct")
 
 
 def event_impact(fact: DataFrame, events: DataFrame) -> DataFrame:
@@ -89,22 +94,23 @@ def event_impact(fact: DataFrame, events: DataFrame) -> DataFrame:
 def event_overlaps(events: DataFrame) -> DataFrame:
     """Unordered pairs of events sharing at least one day, with the shared span.
 
-    Each pair is found once, in the month holding the later of the two starts, which
-    lies inside both intervals whenever they overlap.
+    Each event stands at its start month only and meets the events that run in that month,
+    so a pair is found where the later of its two starts lies; of two events that start on
+    the same day the one with the greater id counts as the later.
     """
-    ev = _bounded_months(events, _latest(events, "start_date"))
-    a = ev.select(*[F.col(c).alias(f"{c}_a") for c in ("event_id", "start_date", "end_date")],
-                  "_month")
-    b = ev.select(*[F.col(c).alias(f"{c}_b") for c in ("event_id", "start_date", "end_date")],
-                  "_month")
-    later_start = F.greatest("start_date_a", "start_date_b")
-    ends = F.least("end_date_a", "end_date_b")
-    pairs = a.join(b, "_month").filter(
-        (F.col("event_id_a") < F.col("event_id_b"))
-        & (F.col("_month") == month_start(later_start))
-        & (ends.isNull() | (later_start <= ends)))
-    return pairs.select("event_id_a", "event_id_b", later_start.alias("overlap_start"),
-                        ends.alias("overlap_end"))
+    columns = ("event_id", "start_date", "end_date")
+    running = _bounded_months(events, _latest(events, "start_date")).select(
+        "_month", *[F.col(c).alias(f"{c}_1") for c in columns])
+    starting = _valid(events).select(month_start("start_date").alias("_month"),
+                                     *[F.col(c).alias(f"{c}_2") for c in columns])
+    earlier = (F.struct("start_date_1", "event_id_1") < F.struct("start_date_2", "event_id_2"))
+    pairs = running.join(starting, "_month").filter(
+        earlier & (F.col("event_id_1") != F.col("event_id_2"))
+        & (F.col("end_date_1").isNull() | (F.col("start_date_2") <= F.col("end_date_1"))))
+    return pairs.select(F.least("event_id_1", "event_id_2").alias("event_id_a"),
+                        F.greatest("event_id_1", "event_id_2").alias("event_id_b"),
+                        F.col("start_date_2").alias("overlap_start"),
+                        F.least("end_date_1", "end_date_2").alias("overlap_end"))
 
 
 DEFAULT_BEFORE_MONTHS = 6
