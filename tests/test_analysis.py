@@ -258,3 +258,15 @@ def test_trade_balance_by_category(spark):
     got = {r["commodity_category"]: tuple(r)[2:]
            for r in trade_balance_by_category(latest, catalogue).collect()}
     assert got == {"agrifood": (35.0, 50.0, -15.0, 2, 1), "energy": (None, 7.0, -7.0, 0, 1)}
+
+
+def test_event_overlaps_by_hand(spark):
+    from panelmart.operators.events import event_overlaps
+    rows = [("A", "2020-01-10", "2020-03-05"), ("B", "2020-03-05", None),
+            ("C", "2020-03-06", "2020-03-20"), ("D", "2020-01-10", "2020-01-10"),
+            ("E", "2020-02-01", "2020-01-01")]
+    events = spark.createDataFrame(rows, "event_id string, start_date string, end_date string").select(
+        "event_id", F.to_date("start_date").alias("start_date"), F.to_date("end_date").alias("end_date"))
+    assert {tuple(r) for r in event_overlaps(events).collect()} == {
+        ("A", "B", _d("2020-03-05"), _d("2020-03-05")), ("A", "D", _d("2020-01-10"), _d("2020-01-10")),
+        ("B", "C", _d("2020-03-06"), _d("2020-03-20"))}
