@@ -1,8 +1,9 @@
 """Training documents that contain test items, copied or edited.
 
-Rare three-word seeds of the items find passages that may hold one; local alignment
-(Smith-Waterman, by words) of the passage with the item then scores it, so that changed,
-added and lost words count for what they are.
+Local alignment (Smith-Waterman, by words) of a passage with an item scores it, so that
+changed, added and lost words count for what they are. Only passages that share enough word
+pairs with the item are aligned; how many are enough follows from the score, so no copy that
+reaches it is missed.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 
 from panelmart.llm.common import read_table
 
-SEED_WORDS = 3
 WORD = re.compile(r"\w+")
 #: Test items are searched in blocks of about this many characters, the most that tasks get.
 BLOCK_CHARS = 16_000_000
@@ -31,24 +31,32 @@ class Items(NamedTuple):
     ids: list[int]
     vocabulary: dict[str, int]  # from 1; 0 stands for all other words
     words: list[np.ndarray]
-    seeds: np.ndarray  # sorted distinct codes of all three-word runs
+    pairs: np.ndarray  # sorted distinct codes of all near word pairs
+    first: np.ndarray  # where the owners of each pair start, and the end of the last ones
+    owners: np.ndarray  # the items that hold each pair
 
 
-def _codes(words: np.ndarray, vocabulary: int) -> np.ndarray:
-    """One number per three-word run; -1 for runs with a word outside the vocabulary."""
-    if len(words) < SEED_WORDS:
-        return np.zeros(0, np.int64)
-    a, b, c = words[:-2], words[1:-1], words[2:]
-    return np.where((a > 0) & (b > 0) & (c > 0), (a * vocabulary + b) * vocabulary + c, -1)
+def _near_pairs(words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of known words that are neighbours or have one word between them: places and codes."""
+    places, codes = [], []
+    for step in (1, 2):
+        a, b = words[:-step], words[step:]
+        at = np.flatnonzero((a > 0) & (b > 0))
+        places.append(at)
+        codes.append(a[at] * size + b[at])
+    return np.concatenate(places), np.concatenate(codes)
 
 
 def _index(rows: list) -> Items:
     vocabulary: dict[str, int] = {}
     words = [np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in WORD.findall((r["text"] or "").lower())],
                       np.int64) for r in rows]
-    size = len(vocabulary) + 1
-    seeds = np.unique(np.concatenate([np.zeros(0, np.int64), *[_codes(w, size) for w in words]]))
-    return Items([r["item_id"] for r in rows], vocabulary, words, seeds)
+    held = [np.unique(_near_pairs(w, len(vocabulary) + 1)[1]) for w in words]
+    codes = np.concatenate([np.zeros(0, np.int64), *held])
+    order = np.argsort(codes, kind="stable")
+    pairs, first = np.unique(codes[order], return_index=True)
+    owners = np.repeat(np.arange(len(words), dtype=np.int32), [len(h) for h in held])[order]
+    return Items([r["item_id"] for r in rows], vocabulary, words, pairs, np.append(first, len(codes)), owners)
 
 
 def _document_words(text: str | None, vocabulary: dict[str, int]) -> np.ndarray:
@@ -56,47 +64,18 @@ def _document_words(text: str | None, vocabulary: dict[str, int]) -> np.ndarray:
     return np.array([get(w, 0) for w in WORD.findall((text or "").lower())], np.int64)
 
 
-def _hits(codes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions in ``codes`` that hold a seed, and which."""
-    known = np.flatnonzero(codes >= 0)
-    if not len(known) or not len(seeds):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    at = np.minimum(np.searchsorted(seeds, codes[known]), len(seeds) - 1)
-    found = seeds[at] == codes[known]
-    return known[found], at[found]
-
-
-def seed_counts(docs: DataFrame, items: Items) -> np.ndarray:
-    """How often each seed occurs in all documents."""
-    size = len(items.vocabulary) + 1
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(len(items.seeds), np.int64)
-        for b in batches:
-            for text in b["text"]:
-                at = _hits(_codes(_document_words(text, items.vocabulary), size), items.seeds)[1]
-                np.add.at(total, at, 1)
-        seen = np.flatnonzero(total)
-        yield pd.DataFrame({"seed": seen, "n": total[seen]})
-
-    out = np.zeros(len(items.seeds), np.int64)
-    counted = docs.select("text").mapInPandas(run, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-    for r in counted.collect():  # at most one row for each seed of the block
-        out[r["seed"]] = r["n"]
-    return out
-
-
-def rare_seeds(items: Items, counts: np.ndarray) -> dict[int, list[tuple[int, int]]]:
-    """seed -> (item, position): of every four neighbouring runs of an item the two rarest."""
-    chosen: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    size = len(items.vocabulary) + 1
-    for k, words in enumerate(items.words):
-        codes = np.searchsorted(items.seeds, _codes(words, size))
-        for i in range(0, len(codes), 4):
-            best = sorted(range(i, min(i + 4, len(codes))), key=lambda j: (counts[codes[j]], j))[:2]
-            for j in best:
-                chosen[int(codes[j])].append((k, j))
-    return dict(chosen)
+def _shared_pairs(words: np.ndarray, items: Items) -> np.ndarray:
+    """Sorted ``item << 32 | place`` of every place in ``words`` where a pair of the item starts."""
+    at, codes = _near_pairs(words, len(items.vocabulary) + 1)
+    if not len(codes) or not len(items.pairs):
+        return np.zeros(0, np.int64)
+    which = np.minimum(np.searchsorted(items.pairs, codes), len(items.pairs) - 1)
+    found = items.pairs[which] == codes
+    at, which = at[found], which[found]
+    times = items.first[which + 1] - items.first[which]
+    ends = np.cumsum(times)
+    owner = np.repeat(items.first[which] - ends + times, times) + np.arange(times.sum())
+    return np.unique(items.owners[owner].astype(np.int64) << 32 | np.repeat(at, times))
 
 
 def align(passage: np.ndarray, item: np.ndarray) -> tuple[int, int]:
@@ -142,36 +121,41 @@ SCHEMA = "doc_id long, item_id long, score double, last_word long"
 
 
 def _search(docs: DataFrame, items: Items, min_score: float) -> DataFrame:
-    places = rare_seeds(items, seed_counts(docs, items))
-    seeds = items.seeds[np.array(sorted(places), np.int64)]
-    owners = [places[k] for k in sorted(places)]
-    size = len(items.vocabulary) + 1
+    """Pairs of one block of items.
+
+    An alignment of m common words and e edits scores m - e/2. At most e/2 of its m - 1 steps
+    from one common word to the next have two edits or more between them, so a score of s
+    leaves s - 1 steps with one edit or none, each a near pair on both sides. With n words in
+    the item the alignment covers at most m + e <= 3n - 2s words of the document.
+    """
+    lengths = np.array([len(w) for w in items.words], np.int64)
+    enough = np.maximum(1, np.ceil(min_score * lengths - 1e-9).astype(np.int64) - 1)
+    reach = np.ceil((3 - 2 * min_score) * lengths).astype(np.int64)
 
     def leaks(text: str | None) -> Iterator[tuple[int, float, int]]:
         words = _document_words(text, items.vocabulary)
-        at, which = _hits(_codes(words, size), seeds)
-        shifts: dict[int, list[int]] = defaultdict(list)
-        for i, seed in zip(at.tolist(), which.tolist(), strict=True):
-            for item, j in owners[seed]:
-                shifts[item].append(i - j)
-        for item, diagonals in shifts.items():
-            n = len(items.words[item])
-            slack = n // 4 + 2
-            diagonals.sort()
-            best, end, i = 0, 0, 0
-            while i < len(diagonals):
-                j = i
-                while j + 1 < len(diagonals) and diagonals[j + 1] - diagonals[j] <= slack \
-                        and diagonals[j + 1] - diagonals[i] <= 4 * n:
-                    j += 1
-                if j > i:  # one seed alone is chance
-                    first = max(0, diagonals[i] - slack)
-                    score, last = align(words[first:diagonals[j] + n + slack], items.words[item])
-                    if score > best:
-                        best, end = score, first + last
-                i = j + 1
-            if best >= min_score * 2 * n:
-                yield items.ids[item], best / (2 * n), end
+        shared = _shared_pairs(words, items)
+        item = shared >> 32
+        last = np.arange(len(shared)) + enough[item] - 1
+        inside = np.flatnonzero(last < len(shared))
+        starts = shared[inside[shared[last[inside]] - shared[inside] <= reach[item[inside]]]]
+        passages: dict[int, list[list[int]]] = defaultdict(list)
+        for k, place in zip((starts >> 32).tolist(), (starts & 0xFFFFFFFF).tolist(), strict=True):
+            begin, end = max(0, place - int(reach[k])), place + int(reach[k]) + 1
+            if passages[k] and begin <= passages[k][-1][1]:
+                passages[k][-1][1] = end
+            else:
+                passages[k].append([begin, end])
+        for k, parts in passages.items():
+            best, at = 0, 0
+            for begin, end in parts:
+                if np.isin(items.words[k], words[begin:end]).sum() < min_score * lengths[k]:
+                    continue  # too few common words for the score
+                score, last_word = align(words[begin:end], items.words[k])
+                if score > best:
+                    best, at = score, begin + last_word
+            if best >= min_score * 2 * lengths[k]:
+                yield items.ids[k], best / (2 * int(lengths[k])), at
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:

@@ -125,6 +125,30 @@ def test_test_items_are_found_copied_and_edited(spark, make_docs):
     assert decontaminate.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_every_copy_that_aligns_well_is_found(spark, make_docs):
+    pick = random.Random(7)
+    items = [" ".join(pick.choices([*WORDS, *(f"w{k}" for k in range(60))], k=n)) for n in (8, 15, 15, 25, 38, 38)]
+    texts = [f"{prose(1, 40)} {' '.join('new' if i % 5 == 4 else w for i, w in enumerate(items[4].split()))} {prose(2, 40)}"]
+    for item in items * 25:  # copies with words changed, added and lost at random
+        share = pick.uniform(0, 0.5)
+        edits = [pick.choice(["", "new", f"{w} new", f"new {w}"]) if pick.random() < share else w for w in item.split()]
+        texts.append(f"{prose(pick.random(), 30)} {' '.join(edits)} {prose(pick.random(), 30)}")
+    for item in items:
+        texts.append(" ".join("new" if i % 3 == 2 else w for i, w in enumerate(item.split())))
+        texts.append(" new ".join(" ".join(item.split()[i:i + 2]) for i in range(0, len(item.split()), 2)))
+    index = decontaminate._index([{"item_id": k, "text": t} for k, t in enumerate(items)])
+    want = {}
+    for d, text in enumerate(texts):
+        for k, words in enumerate(index.words):
+            score = decontaminate.align(decontaminate._document_words(text, index.vocabulary), words)[0] / (2 * len(words))
+            if score >= 0.5:
+                want[d, k] = score
+    assert want[0, 4] > 0.7
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = decontaminate.contaminated(make_docs(texts), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]): r["score"] for r in found} == want
+
+
 def test_personal_data_matches_the_plain_patterns(make_docs):
     pick = random.Random(5)  # addresses and numbers below are made up for the test
     parts = ["a", "1", "23", "192.168.", "1.1", "+1", " ", "(", "-", ".", "@", "b.com", "4111 1111 1111 1111", "é", "🙂", "0000255", "+44 20 7946 0958"]
