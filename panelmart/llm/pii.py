@@ -1,9 +1,11 @@
 """Personal data in texts: fixed patterns, and more spans chosen by boosted trees.
 
-Patterns with their checks give the base spans. Broader generators propose numbers that the
-patterns miss, such as one of two card numbers that stand next to each other. Boosted trees
-over format and context decide which of those are redacted too. Texts are only touched by
-built-in column functions; the trees become one column expression.
+Patterns with their checks give the base spans. Broader generators propose what the patterns
+miss: card and phone numbers with other digits before or after them, local phone numbers, and
+addresses with "at" or "dot" written out. They try every place in the text, wherever a pattern's
+match began or ended. Boosted trees over format and context decide which of the numbers are
+redacted too; for addresses the form alone decides. Texts are only touched by built-in column
+functions; the trees become one column expression.
 """
 
 from __future__ import annotations
@@ -28,25 +30,63 @@ PATTERNS = {
 }
 #: Cheap conditions without which a text has no match.
 NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-NUMBER = r"(?<![0-9])[0-9]{12,19}(?![0-9])"
-LOCAL_PHONE = r"(?<![0-9+])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])"
+#: What follows each place where a number can begin, up to 20 digits. One character is consumed, so
+#: that the next number is tried as well.
+STRETCH = r"(?<![0-9+])(?=(\+?\(?[0-9](?:[\x20().-]{0,3}[0-9]){8,19}+))[0-9+(]"
+STRETCH_NEED = r"[0-9](?:[\x20().-]{0,3}[0-9]){8}"
+CARD_FORMS = (
+    r"[0-9]{12,19}",
+    r"[0-9]{4}(?:[\x20-][0-9]{4}){3}",
+    r"[0-9]{4}(?:[\x20-][0-9]{4}){3}[\x20-][0-9]{1,3}",
+    r"[0-9]{4}[\x20-][0-9]{6}[\x20-][0-9]{4,5}",
+)
+ABROAD = r"\+[1-9][0-9]{0,2}[\x20.-]?(?:\(0\)[\x20.-]?)?"
+PHONE_FORMS = (
+    r"\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}",
+    ABROAD + r"\(?[0-9]{1,4}\)?(?:[\x20.-][0-9]{3,4}){2}",
+    ABROAD + r"[0-9]{1,3}(?:[\x20.-][0-9]{2}){3,4}",
+    ABROAD + r"\(?[0-9]{2,5}\)?[\x20.-][0-9]{4,8}",
+    r"\+[1-9][0-9]{8,14}",
+    r"\(?0[0-9]{1,4}\)?[\x20.-]?[0-9]{3,4}[\x20.-][0-9]{3,4}",
+    r"0[0-9](?:[\x20.-][0-9]{2}){4}",
+    r"\(?0[0-9]{2,4}\)?[\x20.-][0-9]{5,8}",
+)
+AT_MARK = r"\x20?[\[({<]\x20?(?:at|AT|@)\x20?[\])}>]\x20?"
+DOT_MARK = r"\x20?[\[({<]\x20?(?:dot|DOT|\.)\x20?[\])}>]\x20?"
+DOT_WORD = r"\x20(?:dot|DOT)\x20"
+#: Without brackets "at" and "dot" are words too, so there the address must end as addresses do.
+ENDINGS = "com|org|net|edu|gov|info|biz|io|eu|uk|de|fr|es|nl|ch|pl|se|ca|au|jp|br|COM|ORG|NET|EDU"
+OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
+WRITTEN = {
+    "email": rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:(?:{AT_MARK}|@)[A-Za-z0-9-]++(?:(?:\.|{DOT_MARK}|{DOT_WORD})[A-Za-z0-9-]++)++"
+             rf"|\x20(?:at|AT)\x20[A-Za-z0-9-]++(?:(?:{DOT_MARK}|{DOT_WORD})[A-Za-z0-9-]+)*(?:{DOT_MARK}|{DOT_WORD})(?:{ENDINGS})(?![A-Za-z0-9]))",
+    "ip": rf"(?<![0-9]){OCTET}(?:(?:\.|{DOT_MARK}|{DOT_WORD}){OCTET}){{3}}(?![0-9]|\.[0-9])",
+}
+MARKS = (" dot ", " DOT ", "dot]", "dot)", "dot}", "dot>", "DOT]", "DOT)", "[.]", "(.)", "{.}", "<.>",
+         "at]", "at)", "at}", "at>", "AT]", "AT)", "[@]", "(@)", "{@}", "<@>", "dot ]", "dot )", "at ]", "at )")
 SPANS = "array<struct<start:int,hit:string,before:string>>"
-FEATURES = ("digits", "luhn", "separators", "letter_before", "phone_form", "sign")
+FEATURES = ("digits", "check", "separators", "letter_before", "phone_form", "phone")
+
 
+def find_spans(text: Column, pattern: str, need: str | Column = "", ahead: bool = False) -> Column:
+    """Leftmost matches in order, each with its start in code points and the character before it.
 
-def find_spans(text: Column, pattern: str, need: str = "") -> Column:
-    """Leftmost matches in order, each with its start in code points and the character before it."""
-    gaps, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    With ``ahead`` the pattern consumes one character, and its first group holds the match.
+    """
+    gaps, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(int(ahead)))
     state = F.aggregate(
         F.zip_with(gaps, hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit"))),
         F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as {SPANS})").alias("out")),
         lambda a, x: F.when(x["hit"].isNull(), a).otherwise(F.struct(
-            (a["at"] + F.length(x["gap"]) + F.length(x["hit"])).alias("at"),
+            (a["at"] + F.length(x["gap"]) + (F.lit(1) if ahead else F.length(x["hit"]))).alias("at"),
             F.concat(a["out"], F.array(F.struct(
                 (a["at"] + F.length(x["gap"])).alias("start"), x["hit"].alias("hit"),
                 F.substring(x["gap"], -1, 1).alias("before")))).cast(SPANS).alias("out"))),
         lambda a: a["out"])
-    possible = text.contains(need) if need else text.rlike("[0-9]{2}|[0-9][ -][0-9]")
+    if isinstance(need, Column):
+        possible = need
+    else:
+        possible = text.contains(need) if need else text.rlike("[0-9]{2}|[0-9][ -][0-9]")
     return F.when(possible, state).otherwise(F.expr(f"cast(array() as {SPANS})"))
 
 
@@ -71,12 +111,26 @@ def _valid(kind: str, hit: Column) -> Column:
     return F.length(digits).between(9, 15) if kind == "phone" else F.lit(True)
 
 
-def span_features(span: Column) -> list[Column]:
-    """The trees' inputs for a candidate, in the order of ``FEATURES``."""
+def span_features(span: Column, kind: str) -> list[Column]:
+    """The trees' inputs for a candidate of a kind, in the order of ``FEATURES``."""
     hit, digits = span["hit"], _digits(span["hit"])
-    return [F.length(digits), F.when(F.length(digits) > 1, luhn(digits)).otherwise(False), F.length(hit) - F.length(digits),
+    return [F.length(digits), _valid(kind, hit), F.length(hit) - F.length(digits),
             span["before"].rlike(r"\p{L}"),
-            hit.rlike(r"^\+?[0-9]*[\x20.-]?\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}$"), hit.startswith("+")]
+            hit.rlike(r"^\+?[0-9]*[\x20.-]?\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}$"), F.lit(kind == "phone")]
+
+
+def _in_forms(stretches: Column, forms: tuple[str, ...]) -> Column:
+    """The numbers of the given forms that begin the stretches, in the order of the forms at each place."""
+    each = F.transform(stretches, lambda s: F.array(*[F.struct(
+        s["start"].alias("start"), F.regexp_extract(s["hit"], f"^(?:{form})(?![0-9])", 0).alias("hit"),
+        s["before"].alias("before")) for form in forms]))
+    return F.filter(F.flatten(each), lambda s: s["hit"] != "")
+
+
+def _with_features(spans: Column, kind: str) -> Column:
+    """The spans with their features, which are worked out once for all trees."""
+    return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["hit"].alias("hit"), F.array(
+        *[x.cast("double") for x in span_features(s, kind)]).alias("x")))
 
 
 def fit_redactor(docs: DataFrame, most_docs: int = 20_000, precision: float = 0.99) -> tuple[Forest, float]:
@@ -84,13 +138,14 @@ def fit_redactor(docs: DataFrame, most_docs: int = 20_000, precision: float = 0.
 
     Learns from what the card and phone patterns match in at most ``most_docs`` documents with
     digits, those with the lowest hash: matches that pass the checks are examples, the others
-    counter-examples. Without both kinds the threshold lets nothing pass.
+    counter-examples, each for its own kind only, as a phone number fails the check of cards.
+    Without both sorts of examples the threshold lets nothing pass.
     """
     chosen = docs.where(F.col("text").rlike("[0-9]{3}")).select("text").orderBy(F.xxhash64("text")).limit(most_docs)
     found = []
     for kind in ("card", "phone"):
         spans = chosen.select(F.explode(find_spans(F.col("text"), PATTERNS[kind], NEEDS[kind])).alias("s"))
-        found.append(spans.select(F.array(*[x.cast("double") for x in span_features(F.col("s"))]).alias("x"),
+        found.append(spans.select(F.array(*[x.cast("double") for x in span_features(F.col("s"), kind)]).alias("x"),
                                   _valid(kind, F.col("s.hit")).cast("int").alias("y")))
     counts = reduce(DataFrame.union, found).groupBy("x", "y").agg(F.count("*").alias("n")).collect()  # few distinct forms
     counts.sort(key=lambda r: (r["x"], r["y"]))
@@ -104,7 +159,10 @@ def fit_redactor(docs: DataFrame, most_docs: int = 20_000, precision: float = 0.
     order = np.argsort(-score, kind="stable")
     right = np.cumsum(y[order]) / np.arange(1, len(y) + 1)
     last = np.flatnonzero((right >= precision) & (np.diff(score[order], append=-1) < 0))
-    return forest, float(max(0.5, score[order][last[-1]])) if len(last) else 2.0
+    if not len(last):
+        return forest, 2.0
+    # halfway to the next lower score, as the column expression may round otherwise than NumPy
+    return forest, float(max(0.5, np.append(score[order], 0)[last[-1]:last[-1] + 2].mean()))
 
 
 def forest_column(forest: Forest, features: list[Column]) -> Column:
@@ -126,8 +184,8 @@ def with_spans(docs: DataFrame, forest: Forest, threshold: float) -> DataFrame:
     """``docs`` plus ``base`` and ``spans``: arrays of (start, kind, end) in text order.
 
     Starts and ends count code points, end exclusive; ``kind`` is a place in ``KINDS``.
-    ``spans`` holds all of ``base`` and the chosen candidates that overlap none of them. Null
-    and empty texts have none; repeated rows are judged alike.
+    ``spans`` holds all of ``base`` and the chosen candidates that overlap none of them, nor each
+    other. Null and empty texts have none; repeated rows are judged alike.
     """
     text = F.coalesce("text", F.lit(""))
 
@@ -140,14 +198,20 @@ def with_spans(docs: DataFrame, forest: Forest, threshold: float) -> DataFrame:
 
     base = F.concat(*[shaped(passing(kind), i) for i, kind in enumerate(KINDS)])
     rows = docs.withColumn("base", F.sort_array(base))
-    if threshold > 1:
-        return rows.withColumn("spans", F.col("base"))
-    cut = float(np.log(threshold / (1 - threshold))) if threshold < 1 else 30.0
-    more = F.concat(*[shaped(F.filter(find_spans(text, p), lambda s: forest_column(forest, span_features(s)) >= cut), k)
-                      for p, k in ((NUMBER, 2), (LOCAL_PHONE, 3))])
-    rows = rows.withColumn("_more", more)
-    free = F.filter("_more", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    return rows.withColumn("spans", F.sort_array(F.concat("base", free))).drop("_more")
+    written = reduce(lambda a, b: a | b, [text.contains(m) for m in MARKS])
+    long_run = text.rlike(r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]++\.[0-9]")
+    more = [shaped(find_spans(text, WRITTEN["email"], written), 0), shaped(find_spans(text, WRITTEN["ip"], written | long_run), 1)]
+    if threshold <= 1:
+        cut = float(np.log(threshold / (1 - threshold))) if threshold < 1 else 30.0
+        rows = rows.withColumn("_stretches", find_spans(text, STRETCH, text.rlike(STRETCH_NEED), ahead=True))
+        for kind, forms in (("card", CARD_FORMS), ("phone", PHONE_FORMS)):
+            chosen = F.filter(_with_features(_in_forms(F.col("_stretches"), forms), kind),
+                              lambda s: forest_column(forest, [s["x"][i] for i in range(len(FEATURES))]) >= cut)
+            more.append(shaped(chosen, KINDS.index(kind)))
+    rows = rows.withColumn("_more", F.concat(*more))
+    free = F.aggregate("_more", F.col("base"), lambda kept, m: F.when(
+        F.exists(kept, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])), kept).otherwise(F.concat(kept, F.array(m))))
+    return rows.withColumn("spans", F.sort_array(free)).drop("_more", "_stretches")
 
 
 def _told(spans: str) -> Column:

@@ -170,6 +170,22 @@ def test_personal_data_matches_the_plain_patterns(make_docs):
         assert [tuple(s) for s in r["base"]] == want and set(r["base"]) <= set(r["spans"])
 
 
+def test_personal_data_beside_other_digits_is_found(make_docs):
+    # all numbers and addresses are made up for the test
+    known = ["card 4111 1111 1111 1111.", "card 4111 1111 1111 1112.", "call +44 20 7946 0958.", "call +1 415-555-2671.", "+12 34.", "in 2024", "no 123-456"] * 5
+    hidden = [("card", "4111 1111 1111 1111", " 12/27"), ("card", "5500-0000-0000-0004", " 123 45"), ("card", "3782 822463 10005", " 11 29"),
+              ("phone", "+44 20 7946 0958", " 2024 17"), ("phone", "415-555-2671", ""), ("phone", "020 7946 0958", ""), ("phone", "06 12 34 56 78", ""),
+              ("email", "jo.doe [at] example [dot] com", ""), ("email", "jo at mail dot example dot org", ""),
+              ("ip", "192[.]168[.]10[.]7", ""), ("ip", "192.168.10.7", "")]
+    before = {"192.168.10.7": "v 2024."}
+    texts = known + [f"é {before.get(hit, 'see ')}{hit}{after} ok" for _, hit, after in hidden]
+    texts += ["1234 4111 1111 1111 1111 12", "look at the dot on top", "no 4111 1111 1111 1112 12/27", "é"]
+    docs = make_docs(texts)
+    rows = sorted(pii.with_spans(docs, *pii.fit_redactor(docs)).collect(), key=lambda r: r["doc_id"])
+    told = [[(pii.KINDS[s["kind"]], r["text"][s["start"]:s["end"]]) for s in r["spans"]] for r in rows[len(known):]]
+    assert told == [*[[(kind, hit)] for kind, hit, _ in hidden], [("card", "4111 1111 1111 1111")], [], [], []]
+
+
 def test_token_files_round_trip(spark, make_docs, tmp_path):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE))
     texts = [*ODD, prose(1, 3000)]
