@@ -43,13 +43,17 @@ def _grams(endings: Column, buckets: int) -> Column:
 def likeness_weights(docs: DataFrame, trusted_ids: DataFrame, buckets: int = 1 << 14) -> list[float]:
     """Log-likelihood ratio of each bucket: trusted documents against all of ``docs``.
 
-    Counts cover every document. ``trusted_ids`` (column doc_id) must be small enough to
-    broadcast. One n-gram is added to both sides, so rare buckets weigh almost nothing.
+    Counts cover every document and every one of ``trusted_ids`` (column doc_id). Only bucket
+    numbers are joined with these, not texts. One n-gram is added to both sides, so rare buckets
+    weigh almost nothing.
     """
-    trusted = F.broadcast(trusted_ids.select(F.col("doc_id").alias("t")).distinct())
-    counts = (docs.join(trusted, docs["doc_id"] == trusted["t"], "left")
-              .select(_endings(_words(F.coalesce("text", F.lit("")))).alias("ends"), F.col("t").isNotNull().cast("int").alias("t"))
-              .select(F.explode(_grams(F.col("ends"), buckets)).alias("bucket"), "t")
+    trusted = trusted_ids.select(F.col("doc_id").alias("t")).distinct()
+    grams = (docs.select("doc_id", _endings(_words(F.coalesce("text", F.lit("")))).alias("ends"))
+             .select("doc_id", _grams(F.col("ends"), buckets).alias("buckets")))
+    counts = (grams.join(trusted, grams["doc_id"] == trusted["t"], "left")
+              # outer, as a plain explode would first work out all n-grams to drop texts without any
+              .select(F.explode_outer("buckets").alias("bucket"), F.col("t").isNotNull().cast("int").alias("t"))
+              .where("bucket is not null")
               .groupBy("bucket").agg(F.count("*").alias("n"), F.sum("t").alias("t")))
     shares = counts.select("bucket", "n", "t").collect()  # one row per bucket at most
     n, t = sum(r["n"] for r in shares) or 1, sum(r["t"] for r in shares)
@@ -103,10 +107,9 @@ def with_rules(docs: DataFrame, weights: list[float], min_likeness: float = -0.2
             .withColumn("kept", ~F.col("base_failed") & (F.col("likeness") >= min_likeness)))
 
 
-def trusted_documents(labels: DataFrame, most: int = 20_000) -> DataFrame:
-    """doc_id of documents labelled as good; of more than ``most``, those with the lowest hash."""
-    good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """doc_id of all documents labelled as good."""
+    return labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

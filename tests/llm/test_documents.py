@@ -110,6 +110,12 @@ def test_quality_rules_match_a_plain_count(make_docs):
         assert r["base_failed"] == (len(words) < 20 or 100 * repeated > 30 * len(words)) != r["kept"]
 
 
+def test_every_good_document_is_trusted(spark):
+    docs = spark.range(30_000).selectExpr("id as doc_id", "concat('so a', id % 50, ' b', id % 7) as text", "1 as quality")
+    weights = quality_rules.likeness_weights(docs, quality_rules.trusted_documents(docs))
+    assert max(map(abs, weights)) < 1e-9  # trusted text is the whole corpus
+
+
 def test_test_items_are_found_copied_and_edited(spark, make_docs):
     items = [" ".join(f"{w}{k}" for w in WORDS) for k in range(3)]
     edited = items[1].split()
