@@ -73,9 +73,9 @@ def _intervals(inertia: Inertia, wanted: int) -> list[tuple[float, float, int]]:
         value, following = nth(k), nth(k + 1)
         while value - following <= (high - value) / 1000 + 1e-12:
             k, value, following = k + 1, following, nth(k + 2)
-        ceiling = (value + following) / 2
-        found.append((ceiling, high, k - before))
-        before = k
+        low = max((value + following) / 2, value - first / 2)
+        found.append((low, high, k - before))
+        before, ceiling = k, low
     return found
 
 
