@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelmart.llm.common import read_table
+from panelmart.llm.common import broadcast_if_small, read_table
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -43,19 +43,21 @@ def _grams(endings: Column, buckets: int) -> Column:
 def likeness_weights(docs: DataFrame, trusted_ids: DataFrame, buckets: int = 1 << 14) -> list[float]:
     """Log-likelihood ratio of each bucket: trusted documents against all of ``docs``.
 
-    Counts cover every document and every one of ``trusted_ids`` (column doc_id). Only bucket
-    numbers are joined with these, not texts. One n-gram is added to both sides, so rare buckets
-    weigh almost nothing.
+    Counts cover every document and every one of ``trusted_ids`` (column doc_id). All documents are
+    counted where they are read. The trusted ones are picked by their ids, which Spark sends to the
+    documents if they are few million at most; beyond that both sides are shuffled. One n-gram is
+    added to both sides, so rare buckets weigh almost nothing.
     """
-    trusted = trusted_ids.select(F.col("doc_id").alias("t")).distinct()
-    grams = (docs.select("doc_id", _endings(_words(F.coalesce("text", F.lit("")))).alias("ends"))
-             .select("doc_id", _grams(F.col("ends"), buckets).alias("buckets")))
-    counts = (grams.join(trusted, grams["doc_id"] == trusted["t"], "left")
-              # outer, as a plain explode would first work out all n-grams to drop texts without any
-              .select(F.explode_outer("buckets").alias("bucket"), F.col("t").isNotNull().cast("int").alias("t"))
-              .where("bucket is not null")
-              .groupBy("bucket").agg(F.count("*").alias("n"), F.sum("t").alias("t")))
-    shares = counts.select("bucket", "n", "t").collect()  # one row per bucket at most
+    trusted = broadcast_if_small(trusted_ids.select("doc_id").distinct(), 4_000_000)
+
+    def counts(rows: DataFrame, name: str) -> DataFrame:
+        ends = rows.select(_endings(_words(F.coalesce("text", F.lit("")))).alias("ends"))
+        # outer, as a plain explode would first work out all n-grams to drop texts without any
+        return (ends.select(F.explode_outer(_grams(F.col("ends"), buckets)).alias("bucket"))
+                .where("bucket is not null").groupBy("bucket").agg(F.count("*").alias(name)))
+
+    shares = (counts(docs, "n").join(counts(docs.join(trusted, "doc_id", "left_semi"), "t"), "bucket", "left")
+              .fillna(0, "t").collect())  # one row per bucket at most
     n, t = sum(r["n"] for r in shares) or 1, sum(r["t"] for r in shares)
     weights = [0.0] * buckets
     for r in shares:
