@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelmart.jobs.model import FACT_FROM_STG_SQL, store_and_read
+from panelmart.jobs.model import FACT_FROM_STG_SQL, store_and_read, warehouse
 from panelmart.operators import ingest as ops
 from panelmart.operators.staging import stage
 from panelmart.plans.fact import fact_trade_monthly
@@ -22,9 +22,10 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 def land_raw_panel(spark: SparkSession, raw: DataFrame, name: str = RAW_TABLE) -> DataFrame:
     """Replace the stored raw panel with `raw` and return this run's rows.
 
-    An empty `raw` is returned as it is, and the previous panel stays stored.
+    If there are none, the previous panel stays stored.
     """
-    return raw if raw.isEmpty() else store_and_read(spark, name, raw)
+    path = warehouse(spark).replace(name, raw, keep_if_empty=True)
+    return spark.read.schema(raw.schema).parquet(path)
 
 
 def flatten_months(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ Configured codes are matched first, so only payloads that will land are parsed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmart.functions.dates import parse_month_text
@@ -18,8 +18,13 @@ from panelmart.operators.joins import join_lookup
 
 # Declared element schema: only date and value are read; other keys are ignored.
 ELEMENT_SCHEMA = "struct<date: string, value: string>"
-# A bare number after either key; quoted before parsing, so that its text stays as written.
-BARE_NUMBER = r'("(?:date|value)"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+# A whole JSON number after either key; quoted before parsing, so that its text stays as written.
+BARE_NUMBER = (r'("(?:date|value)"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+               r'(?=\s*[,}])')
+# Spark's reader accepts more than JSON unless told otherwise.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Stands behind a body to show where reading it ended.
+END_OF_BODY = "end of body"
 
 DEFAULT_UNIT = "GBP_million"
 DEFAULT_SOURCE = "FEED_MTS"
@@ -28,36 +33,36 @@ INGESTED_AT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 RAW_COLUMNS = ["payload_id", "period", "value", "series", "unit", "source", "ingested_at"]
 
 
-def _is_object(body: Column) -> Column:
-    """True when the body is exactly one JSON value and that value is an object.
+def parse_payloads(payloads: DataFrame, arrays: tuple[str, ...] = ("months",)) -> DataFrame:
+    """Add _object (body is one JSON object) and _<name> for each of its arrays (null if it has none).
 
-    Put between brackets, one value makes an array of one entry; text after the value, or a
-    second value, does not.
+    The body is read once, between brackets and with a mark behind it. Exactly one value stands
+    before the mark only if the body is one value; text after it, or a bracket that closes too
+    early, moves or hides the mark. Array elements are parsed one by one: one that is no object
+    becomes an element of nulls.
     """
-    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")
-    return (F.size(values) == 1) & body.rlike(r"\A[ \t\r\n]*\{")
-
-
-def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Add _object (body is one JSON object) and _months (the months array, or null).
-
-    Elements are parsed one by one: one that is no object becomes an element of nulls.
-    """
-    body = F.col("body")
-    obj = _is_object(body)
-    quoted = F.regexp_replace(body, BARE_NUMBER, '$1"$2"')
-    texts = F.from_json(quoted, "struct<months: array<string>>").getField("months")
-    months = F.when(obj, F.transform(texts, lambda x: F.from_json(x, ELEMENT_SCHEMA)))
-    return payloads.withColumn("_object", F.coalesce(obj, F.lit(False))).withColumn("_months",
-                                                                                    months)
+    fields = ", ".join(f"{name}: array<string>" for name in arrays)
+    body = F.regexp_replace("body", BARE_NUMBER, '$1"$2"')
+    mark = F.lit(f',{{"{arrays[0]}":["{END_OF_BODY}"]}}]')
+    values = F.from_json(F.concat(F.lit("["), body, mark), f"array<struct<{fields}>>", STRICT_JSON)
+    read = payloads.withColumn("_values", values)
+    first, last = F.get("_values", F.lit(0)), F.get(F.get("_values", F.lit(1))[arrays[0]], F.lit(0))
+    obj = (F.size("_values") == 2) & first.isNotNull() & (last == END_OF_BODY)
+    return read.withColumns({"_object": F.coalesce(obj, F.lit(False))} | {
+        f"_{name}": F.when(obj, F.transform(first[name], lambda x: F.from_json(x, ELEMENT_SCHEMA)))
+        for name in arrays}).drop("_values")
 
 
 def flatten_months(payloads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per months element with its 0-based position and raw date and value text."""
-    parsed = parse_payloads(payloads).filter(F.col("_months").isNotNull())
+    return _elements(parse_payloads(payloads), "_months", keep)
+
+
+def _elements(parsed: DataFrame, array: str, keep: tuple[str, ...]) -> DataFrame:
+    # outer, as a plain explode would first parse all bodies to drop those without elements
     return parsed.select(
         "payload_id", "series_code", *keep,
-        F.posexplode("_months").alias("element_index", "_el")).select(
+        F.posexplode_outer(array).alias("element_index", "_el")).where("element_index is not null").select(
         "payload_id", "series_code", *keep, F.col("element_index").cast("int"),
         F.col("_el.date").alias("date_text"), F.col("_el.value").alias("value_text"))
 

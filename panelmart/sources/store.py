@@ -30,12 +30,16 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def replace(self, name: str, df: DataFrame, fmt: str = "parquet", epoch: int | None = None,
-                **options: str) -> str:
-        """Write df as the new current version of table `name`; returns the snapshot path."""
+                keep_if_empty: bool = False, **options: str) -> str:
+        """Write df as the new current version of table `name`; returns the snapshot path.
+
+        With keep_if_empty, the previous version stays current if df turns out to have no rows.
+        """
         snapshot = new_run_id()
         path = f"{self._table_dir(name)}/{snapshot}"
         df.write.format(fmt).options(**options).save(path)
-        self._commit(name, snapshot, epoch, fmt)
+        if not (keep_if_empty and self.spark.read.format(fmt).schema(df.schema).load(path).isEmpty()):
+            self._commit(name, snapshot, epoch, fmt)
         return path
 
     def _commit(self, name: str, snapshot: str, epoch: int | None, fmt: str) -> None:

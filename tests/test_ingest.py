@@ -74,6 +74,18 @@ def test_odd_json_keeps_its_rows(spark):
         {2: "not_json", 3: "not_json", 7: "not_json", 8: "not_json"}
 
 
+def test_bodies_that_only_look_like_an_object(spark):
+    one = '{"months":[{"date":"2019 JAN","value":"12.5"}]}'
+    # bodies made up for the test
+    bad = [one + "]", one + "] junk", one.replace('"', "'"), '{"months":[{"date":"2019 JAN","value":NaN}]}',
+           '{"x":NaN,"months":[{}]}', '{"months":[{"value":01}]}', '{"months":[{"value":1.2.3}]}', "{},{}]", ""]
+    good = [one, '{"months":[{"value":-0.50e2 }],"note":"\\"value\\":5,]"}']
+    p = _payloads(spark, bad + good)
+    assert [(r["payload_id"], r["value_text"]) for r in ops.flatten_months(p).orderBy("payload_id").collect()] == \
+        [(len(bad) + 1, "12.5"), (len(bad) + 2, "-0.50e2")]
+    assert {r["reason"] for r in ops.invalid_payloads(p).collect()} == {"not_json"}
+
+
 def test_payload_files_are_one_row_each(spark, tmp_path):
     from panelmart.sources.payloads import read_payload_files
     texts = {"AAAA": '{\n  "months": [\n    {"date": "2019 JAN", "value": "1"}\n  ]\n}\n',
