@@ -1,4 +1,4 @@
-"""Streaming jobs over a landing folder. Each run gets its own checkpoint and sink folders
+"""Streaming jobs over a landing folder. Each job keeps one checkpoint and sink folder for each
 under the session's checkpoint root, reads everything available, and returns the result
 the stream has built."""
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelmart.jobs.model import STAGE_TRADE_SQL
 from panelmart.sources.store import TableStore
 from panelmart.sources.tables import RAW_PANEL, SERIES_CODES, SERIES_PAYLOADS, read_table
-from panelmart.sources.workspace import run_folder
+from panelmart.sources.workspace import state_folder
 from panelmart.streaming import streams
 
 
@@ -21,7 +21,7 @@ def _glob(name: str) -> str:
 def stream_clean_raw(spark: SparkSession, tables_dir: str, folder: str | None = None,
                      max_files_per_trigger: int | None = None,
                      glob: str | None = None) -> DataFrame:
-    folder = folder or run_folder(spark, "stream_clean_raw")
+    folder = folder or state_folder(spark, "stream_clean_raw", tables_dir)
     raw = streams.read_stream(spark, tables_dir, glob or _glob(RAW_PANEL),
                                max_files_per_trigger)
     streams.append_to_files(streams.clean_raw_stream(raw), f"{folder}/stg_stream",
@@ -32,7 +32,7 @@ def stream_clean_raw(spark: SparkSession, tables_dir: str, folder: str | None =
 def ingest_payloads_stream(spark: SparkSession, tables_dir: str, folder: str | None = None,
                            max_files_per_trigger: int | None = None,
                            glob: str | None = None) -> DataFrame:
-    folder = folder or run_folder(spark, "ingest_payloads_stream")
+    folder = folder or state_folder(spark, "ingest_payloads_stream", tables_dir)
     payloads = streams.read_stream(spark, tables_dir, glob or _glob(SERIES_PAYLOADS),
                                    max_files_per_trigger)
     codes = read_table(spark, tables_dir, SERIES_CODES)
@@ -44,7 +44,7 @@ def ingest_payloads_stream(spark: SparkSession, tables_dir: str, folder: str | N
 def stream_latest_vintage(spark: SparkSession, tables_dir: str, folder: str | None = None,
                           max_files_per_trigger: int | None = None,
                           glob: str | None = None) -> DataFrame:
-    folder = folder or run_folder(spark, "stream_latest_vintage")
+    folder = folder or state_folder(spark, "stream_latest_vintage", tables_dir)
     store = TableStore(spark, f"{folder}/tables")
     raw = streams.read_stream(spark, tables_dir, glob or _glob(RAW_PANEL),
                                max_files_per_trigger)
@@ -56,7 +56,7 @@ def stream_latest_vintage(spark: SparkSession, tables_dir: str, folder: str | No
 def landing_volume_daily(spark: SparkSession, tables_dir: str, folder: str | None = None,
                          max_files_per_trigger: int | None = None,
                          glob: str | None = None) -> DataFrame:
-    folder = folder or run_folder(spark, "landing_volume_daily")
+    folder = folder or state_folder(spark, "landing_volume_daily", tables_dir)
     store = TableStore(spark, f"{folder}/tables")
     raw = streams.read_stream(spark, tables_dir, glob or _glob(RAW_PANEL),
                                max_files_per_trigger)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmart.functions.dates import parse_month_text
+from panelmart.functions.dates import months_between_starts, parse_month_text
 from panelmart.functions.numeric import coerce_number, is_number_text
 from panelmart.functions.text import strip_upper
 from panelmart.operators.joins import join_lookup
@@ -74,9 +74,12 @@ def configured(payloads: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def ingest(payloads: DataFrame, codes: DataFrame, unit: str = DEFAULT_UNIT,
-           source: str = DEFAULT_SOURCE) -> DataFrame:
-    """The raw long panel: coerced period and value per element, audit columns stamped."""
-    elements = flatten_months(configured(payloads, codes), keep=("series", "fetched_at"))
+           source: str = DEFAULT_SOURCE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The raw long panel: coerced period and value per element, audit columns stamped.
+
+    ``keep`` names payload columns to add at the end.
+    """
+    elements = flatten_months(configured(payloads, codes), keep=("series", "fetched_at", *keep))
     return elements.select(
         "payload_id",
         parse_month_text("date_text").alias("period"),
@@ -84,7 +87,7 @@ def ingest(payloads: DataFrame, codes: DataFrame, unit: str = DEFAULT_UNIT,
         "series",
         F.lit(unit).alias("unit"),
         F.lit(source).alias("source"),
-        F.date_format("fetched_at", INGESTED_AT_FORMAT).alias("ingested_at"))
+        F.date_format("fetched_at", INGESTED_AT_FORMAT).alias("ingested_at"), *keep)
 
 
 def ingest_status(payloads: DataFrame, codes: DataFrame) -> DataFrame:
@@ -163,3 +166,61 @@ def stale_series(payloads: DataFrame, codes: DataFrame,
         "code", "series", F.coalesce(F.col("payloads"), F.lit(0)).cast("long").alias("payloads"),
         "last_fetched_at", "last_usable_at", as_of.alias("as_of"), age.alias("days_since_usable"),
         (F.col("last_usable_at").isNull() | (age > max_age_days)).alias("stale"))
+
+
+def element_counts(payloads: DataFrame) -> DataFrame:
+    """Payloads with ``elements``, how many rows flatten_months makes of each; 0 if it can't use one."""
+    parsed = parse_payloads(payloads)
+    return parsed.select(*payloads.columns, F.coalesce(F.size("_months"), F.lit(0)).cast("long").alias("elements"))
+
+
+QUARTER_TEXT = r"^[0-9]{4} Q[1-4]\z"
+
+
+def reconcile_quarters(payloads: DataFrame) -> DataFrame:
+    """Each published quarter total beside the sum of the quarter's months in the same body.
+
+    A month that is repeated counts with its last valid value. Everything a total needs is in its own
+    row, so nothing is shuffled.
+    """
+    valid = F.filter(F.transform("_months", lambda x: F.struct(
+        parse_month_text(x["date"]).alias("month"), coerce_number(x["value"]).alias("value"))), lambda x: x["value"].isNotNull())
+    rows = (parse_payloads(payloads, ("months", "quarters")).withColumn("_valid", valid).where("_valid is not null")
+            .select("payload_id", "series_code", "_valid", F.posexplode("_quarters").alias("element_index", "_q")))
+    date, value = F.col("_q.date"), coerce_number("_q.value")
+    start = F.when(date.rlike(QUARTER_TEXT), F.make_date(F.substring(date, 1, 4).cast("int"),
+                                                         3 * F.substring(date, 7, 1).cast("int") - 2, F.lit(1)))
+    rows = rows.withColumns({"quarter_start": start, "quarter_value": value}).where("quarter_start is not null and quarter_value is not null")
+    values = F.filter(F.transform(F.sequence(F.lit(0), F.lit(2)), lambda k: F.try_element_at(
+        F.filter("_valid", lambda x: x["month"] == F.add_months("quarter_start", k)), F.lit(-1))["value"]), lambda v: v.isNotNull())
+    rows = rows.withColumn("_values", values)
+    total = F.when(F.size("_values") > 0, F.aggregate("_values", F.lit(0.0), lambda a, v: a + v))
+    return rows.select("payload_id", "element_index", "series_code", "quarter_start", "quarter_value",
+                       F.size("_values").alias("months"), total.alias("months_total")).withColumn(
+        "difference", F.when(F.col("months") == 3, F.round(F.col("quarter_value") - F.col("months_total"), 6)))
+
+
+def release_punctuality(schedule: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Every due date of every scheduled code, with the first usable response before the next one.
+
+    A response knows its due date from the schedule, so responses and due dates meet by an equal key.
+    """
+    newest = payloads.agg(F.to_date(F.max("fetched_at"))).first()[0]
+    as_of, every, first = F.lit(newest).cast("date"), F.greatest("every_months", F.lit(0)), F.col("first_due")
+    due = F.add_months(first, F.col("_k") * every)  # the schedule's day, or the last one of a shorter month
+    span = F.when(every > 0, F.floor(months_between_starts(first, as_of) / every)).otherwise(0).cast("int")
+    dues = (schedule.where(first <= as_of).select("code", "grace_days", first, every.alias("every_months"),
+                                                  F.explode(F.sequence(F.lit(0), span)).alias("_k"))
+            .withColumn("due_date", due).where(F.col("due_date") <= as_of))
+    usable = (element_counts(payloads.select("series_code", "fetched_at", "body")).where("elements > 0")
+              .groupBy(F.col("series_code").alias("code"), F.to_date("fetched_at").alias("landed_on")).agg(F.first("elements").alias("_n")))
+    landed = usable.join(schedule.select("code", "first_due", every.alias("every_months")), "code").where("landed_on >= first_due")
+    months = months_between_starts(first, F.col("landed_on"))
+    landed = landed.withColumn("_k", F.when(F.col("every_months") > 0, F.floor(months / F.col("every_months"))).otherwise(0).cast("int"))
+    # a response early in a due month still belongs to the due date before
+    landed = landed.withColumn("_k", F.when(F.col("landed_on") < due, F.col("_k") - 1).otherwise(F.col("_k")))
+    firsts = landed.groupBy("code", "_k").agg(F.min("landed_on").alias("landed_on"))
+    late = F.datediff("landed_on", "due_date")
+    status = (F.when(late <= F.col("grace_days"), "on_time").when(late.isNotNull(), "late")
+              .when(F.datediff(as_of, "due_date") <= F.col("grace_days"), "pending").otherwise("missed"))
+    return dues.join(firsts, ["code", "_k"], "left").select("code", "due_date", "landed_on", late.alias("days_late"), status.alias("status"))

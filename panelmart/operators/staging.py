@@ -6,6 +6,8 @@ unit, source and landing time, nulls first. No deduplication: repeated landings
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def drop_incomplete(raw: DataFrame) -> DataFrame:
                       & F.col("series").isNotNull())
 
 
-def typed_raw(raw: DataFrame) -> DataFrame:
+def typed_raw(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Bind the six raw columns by name and cast them strictly (bad text fails the job)."""
     return raw.select(
         F.col("period").cast("date").alias("period"),
@@ -34,16 +36,17 @@ def typed_raw(raw: DataFrame) -> DataFrame:
         F.col("unit").cast("string").alias("unit"),
         F.col("source").cast("string").alias("source"),
         F.col("ingested_at").cast("string").alias("ingested_at"),
+        *keep,
     )
 
 
-def clean_raw(raw: DataFrame) -> DataFrame:
+def clean_raw(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The staging filter without the key: complete rows, NaN values dropped, still untrimmed."""
-    typed = typed_raw(drop_incomplete(raw))
+    typed = typed_raw(drop_incomplete(raw), keep)
     return typed.filter(~F.isnan("value"))
 
 
-def standardize(df: DataFrame) -> DataFrame:
+def standardize(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Rename to staging columns and trim Unicode space separators from the text columns."""
     cols = []
     if "trade_id" in df.columns:
@@ -55,6 +58,7 @@ def standardize(df: DataFrame) -> DataFrame:
         trim_zs("unit").alias("unit"),
         trim_zs("source").alias("source"),
         F.col("ingested_at"),
+        *map(F.col, keep),
     ]
     return df.select(*cols)
 
@@ -66,9 +70,9 @@ def stage(raw: DataFrame) -> DataFrame:
     return standardize(keyed).select(*STAGE_COLUMNS)
 
 
-def stage_unkeyed(raw: DataFrame) -> DataFrame:
-    """Staging rows without the global key, for streams and per-row work."""
-    return standardize(clean_raw(raw))
+def stage_unkeyed(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Staging rows without the global key, for streams and per-row work; ``keep`` stays as it is."""
+    return standardize(clean_raw(raw, keep), keep)
 
 
 def stack_layouts(*panels: DataFrame) -> DataFrame:

@@ -18,13 +18,14 @@ VINTAGE_COLUMNS = ["series_name", "trade_date", "value_gbp_m", "unit", "source",
 _WINNER_ORDER = ["ingested_at", "value_gbp_m", "unit", "source"]
 
 
-def _winner() -> F.Column:
+def winner() -> F.Column:
+    """The landing that counts among several of one series-month, as a struct."""
     return F.max(F.struct(*_WINNER_ORDER))
 
 
 def latest_vintage(stg: DataFrame) -> DataFrame:
     """One row per (series_name, trade_date): the winning landing and the number of rows."""
-    agg = stg.groupBy(*KEY).agg(_winner().alias("_w"), F.count(F.lit(1)).alias("versions"))
+    agg = stg.groupBy(*KEY).agg(winner().alias("_w"), F.count(F.lit(1)).alias("versions"))
     return agg.select(*KEY, *[F.col(f"_w.{c}").alias(c) for c in _WINNER_ORDER[1:]],
                       F.col("_w.ingested_at").alias("ingested_at"),
                       F.col("versions").cast("long")).select(*VINTAGE_COLUMNS)
@@ -42,7 +43,7 @@ def merge_latest(target: DataFrame | None, incoming: DataFrame) -> DataFrame:
     both = (target.select(*VINTAGE_COLUMNS).withColumn("_incoming", F.lit(False))
             .unionByName(incoming.select(*VINTAGE_COLUMNS).withColumn("_incoming", F.lit(True))))
     agg = both.groupBy(*KEY).agg(
-        _winner().alias("_w"),
+        winner().alias("_w"),
         F.coalesce(F.max(F.when(F.col("_incoming"), F.col("versions"))),
                    F.max("versions")).alias("versions"))
     return agg.select(*KEY, F.col("_w.value_gbp_m").alias("value_gbp_m"),
@@ -86,7 +87,7 @@ def revision_triangle(stg: DataFrame) -> DataFrame:
     landed = stg.withColumn("landing_month", landing_month()).filter(
         F.col("landing_month").isNotNull())
     per_month = landed.groupBy(*KEY, "landing_month").agg(
-        _winner().alias("_w"), F.count(F.lit(1)).cast("long").alias("landings"))
+        winner().alias("_w"), F.count(F.lit(1)).cast("long").alias("landings"))
     w = Window.partitionBy(*KEY).orderBy("landing_month")
     known = F.col("_w.value_gbp_m")
     prev = F.lag(known).over(w)

@@ -25,3 +25,22 @@ def read_payload_files(spark: SparkSession, path: str, glob: str = "*.json") ->
         F.col("_mtime").cast("timestamp_ntz").alias("fetched_at"),
         F.lit(200).alias("http_status"),
         "body")
+
+
+def write_responses(payloads: DataFrame, folder: str) -> None:
+    """Land each payload with a body as a text file of its own, in a folder named by its id and code.
+
+    The file holds the body and a line feed. Tasks put their files in place themselves, as one by one
+    it would take the driver long; so read a folder only once this has returned.
+    """
+    name = F.concat(F.col("payload_id").cast("string"), F.lit("~"), F.url_encode("series_code"))
+    rows = payloads.where("body is not null").select("body", name.alias("response"))
+    rows = rows.repartition(4 * payloads.sparkSession.sparkContext.defaultParallelism)  # files cost more than bytes
+    rows.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2").partitionBy("response").text(folder)
+
+
+def read_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """(payload_id, series_code, body) of every file that ``write_responses`` landed, each read whole."""
+    files = spark.read.schema("body string, response string").text(folder, wholetext=True)
+    return files.select(F.substring_index("response", "~", 1).cast("long").alias("payload_id"),
+                        F.url_decode(F.substring_index("response", "~", -1)).alias("series_code"), "body")

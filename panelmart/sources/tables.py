@@ -12,6 +12,8 @@ SERIES_CATALOGUE = "series_catalogue"
 DISRUPTION_EVENTS = "disruption_events"
 SCENARIO_PARAMS = "scenario_params"
 SCENARIO_SHOCKS = "scenario_shocks"
+EVENT_EXPOSURE = "event_exposure"
+FEED_SCHEDULE = "feed_schedule"
 
 # The project's input tables, in the order profiles report them.
 INPUT_TABLES = [RAW_PANEL, SERIES_PAYLOADS, SERIES_CODES, SERIES_CATALOGUE, GENERATED_PANEL,

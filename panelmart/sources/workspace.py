@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import time
@@ -47,6 +48,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return workspace(spark, "runs", job, new_run_id())
 
 
+def state_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """Where a job keeps what it knows about one input folder from call to call."""
+    return workspace(spark, "state", job, hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16])
+
+
 def local_path(path: str) -> str:
     """Strip a file: scheme so plain Python file access works on local paths."""
     return path[len("file:"):] if path.startswith("file:") else path

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from comparison import assert_same_rows, duck
+from pyspark.sql import functions as F
 
 from panelmart.jobs import ingest
 from panelmart.operators import ingest as ops
@@ -130,3 +131,49 @@ def test_stale_series_measures_from_the_newest_fetch(spark):
     assert got["EDGE"]["days_since_usable"] == 45 and got["EDGE"]["stale"] is False
     assert got["BROKEN"]["last_usable_at"] is None and got["BROKEN"]["stale"] is True
     assert got["NEVER"]["payloads"] == 0 and got["NEVER"]["stale"] is True
+
+
+def test_each_response_is_a_file_read_whole(spark, sf0001, tmp_path):
+    from panelmart.sources.payloads import read_responses, write_responses
+    from panelmart.sources.tables import read_table
+    payloads = read_table(spark, sf0001, "series_payloads")
+    write_responses(payloads, str(tmp_path / "all"))
+    got = {r["payload_id"]: r for r in ops.element_counts(read_responses(spark, str(tmp_path / "all"))).collect()}
+    rows = {r["payload_id"]: r["n"] for r in ops.flatten_months(payloads).groupBy("payload_id").agg(F.count("*").alias("n")).collect()}
+    want = {r["payload_id"]: (r["series_code"], r["body"] + "\n", rows.get(r["payload_id"], 0))
+            for r in payloads.collect() if r["body"] is not None}
+    assert {i: (r["series_code"], r["body"], r["elements"]) for i, r in got.items()} == want
+    # codes and bodies made up for the test
+    odd = [(-1, " a/b-%2F é", "\r\n x \r"), (2019, "01", ""), (3, "A", None), (4, "", "{\n}")]
+    write_responses(spark.createDataFrame(odd, "payload_id long, series_code string, body string"), str(tmp_path / "odd"))
+    assert sorted(map(tuple, read_responses(spark, str(tmp_path / "odd")).collect())) == [
+        (i, code, body + "\n") for i, code, body in sorted(odd[:2] + odd[3:])]
+
+
+def test_quarters_are_compared_with_their_months(spark):
+    def body(months, quarters):
+        part = lambda rows: ",".join(f'{{"date":"{d}","value":"{v}"}}' for d, v in rows)
+        return f'{{"months":[{part(months)}],"quarters":[{part(quarters)}]}}'
+
+    # figures made up for the test: January is repeated, and its last value is no number
+    months = [("2019 JAN", 1), ("2019 JAN", 2.5), ("2019 JAN", "x"), ("2019 FEB", 3), ("2019 MAR", 4), ("2019 APR", 7)]
+    p = _payloads(spark, [body(months, [("2019 Q1", 10), ("2019 Q2", 7), ("2019 Q5", 1), ("2019 Q3", 1), ("2019 Q1", "n"), ("2019 Q1", 9.5)]),
+                          '{"months":[],"quarters":5}', body([], [("2020 Q4", 1)]), '{"quarters":[{"date":"2019 Q1","value":"1"}]}', "{"])
+    got = [tuple(r) for r in ops.reconcile_quarters(p).orderBy("payload_id", "element_index").collect()]
+    assert got == [(1, 0, "ELTQ", dt.date(2019, 1, 1), 10.0, 3, 9.5, 0.5), (1, 1, "ELTQ", dt.date(2019, 4, 1), 7.0, 1, 7.0, None),
+                   (1, 3, "ELTQ", dt.date(2019, 7, 1), 1.0, 0, None, None), (1, 5, "ELTQ", dt.date(2019, 1, 1), 9.5, 3, 9.5, 0.0),
+                   (3, 0, "ELTQ", dt.date(2020, 10, 1), 1.0, 0, None, None)]
+
+
+def test_releases_at_month_ends_and_pending_ones(spark):
+    day = dt.date
+    schedule = spark.createDataFrame([("END", day(2021, 1, 31), 1, 2), ("ONCE", day(2021, 1, 10), 0, 0), ("NEVER", day(2021, 4, 20), 3, 9),
+                                      ("LATER", day(2021, 5, 2), 1, 0)], "code string, first_due date, every_months int, grace_days int")
+    good, empty = '{"months":[{}]}', '{"months":[]}'
+    rows = [("END", (2021, 1, 30), good), ("END", (2021, 2, 2), good), ("END", (2021, 2, 1), empty), ("END", (2021, 3, 30), good),
+            ("ONCE", (2021, 4, 1), good), ("end", (2021, 3, 31), good), ("OTHER", (2021, 5, 1), good)]
+    payloads = spark.createDataFrame([(c, dt.datetime(*d, 23), b) for c, d, b in rows], "series_code string, fetched_at timestamp_ntz, body string")
+    got = sorted(map(tuple, ops.release_punctuality(schedule, payloads).collect()))
+    assert got == [("END", day(2021, 1, 31), day(2021, 2, 2), 2, "on_time"), ("END", day(2021, 2, 28), day(2021, 3, 30), 30, "late"),
+                   ("END", day(2021, 3, 31), None, None, "missed"), ("END", day(2021, 4, 30), None, None, "pending"),
+                   ("NEVER", day(2021, 4, 20), None, None, "missed"), ("ONCE", day(2021, 1, 10), day(2021, 4, 1), 81, "late")]
