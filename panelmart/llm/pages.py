@@ -37,6 +37,10 @@ FRAME_WORDS = frozenset(("ad ads advert adverts advertisement banner sponsored p
                          "disqus share social related contentinfo complementary").split())
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 WORDS = re.compile(r"[A-Za-z]+")
+#: Names such as has-sidebar, which tell what is beside an element or in it, not what it is.
+BESIDE = re.compile(r"(?<![\w-])(?:has|with|no|without)[-_][\w-]*", re.I)
+#: What comes first: the end of a form, or an article inside it, as on pages that are one large form.
+FORM_CONTENT = re.compile(r"</form\s*>|<(?P<article>article|main)\b", re.I)
 
 
 class Line(NamedTuple):
@@ -79,8 +83,9 @@ def page_lines(source: str | None) -> list[Line]:
             _, in_frame, in_article = open_[-1] if open_ else ("", False, False)
             in_article = in_article or tag in ("article", "main")
             if not in_frame and tag not in ("html", "body", "article", "main"):
-                names = {w.lower() for x in NAMES.findall(m["attributes"]) for w in WORDS.findall(x)}
-                in_frame = tag in FRAME_TAGS or tag == "header" and not in_article or bool(names & FRAME_WORDS)
+                names = {w.lower() for x in NAMES.findall(m["attributes"]) for w in WORDS.findall(BESIDE.sub("", x))}
+                whole_page = tag == "form" and (inside := FORM_CONTENT.search(source, at)) and inside["article"]
+                in_frame = tag in FRAME_TAGS and not whole_page or tag == "header" and not in_article or bool(names & FRAME_WORDS)
             open_.append((tag, in_frame, in_article))
         _, frame, article = open_[-1] if open_ else ("", False, False)
     parts.append(source[at:])
@@ -89,7 +94,7 @@ def page_lines(source: str | None) -> list[Line]:
 
 
 def shared_lines(a: list[str], b: list[str]) -> set[int]:
-    """Places in ``a`` on a longest common subsequence with ``b``.
+    """Places in ``a`` on a common subsequence with ``b``: the longest one unless lines repeat.
 
     The k-th copy of a line only matches the k-th copy on the other side. Every line then has
     one partner at most, and the longest increasing run of partners is found in n log n.

@@ -16,6 +16,10 @@ from panelmart.llm.quality_model import fitting_sample, fold
 
 TOKEN = re.compile(r"\w+|[\"“”„«»]")
 QUOTES = frozenset("\"“”„«»")
+MARK = re.compile(r"[\"“”„«»]")
+#: A quotation: it opens before a word and closes behind one, on one line. A mark without a partner,
+#: such as an inch sign, belongs to none.
+QUOTATION = re.compile(r"(?<!\w)[\"“”„«»](?=\S)[^\"“”„«»\n]{1,1000}(?<=\S)[\"“”„«»](?!\w)")
 STEM_LENGTHS = (4, 5, 6, 7)
 WINDOW = 12
 FEATURES = 10
@@ -43,6 +47,15 @@ def learn_lexicon(sample: DataFrame, least_weight: float = 1.0) -> dict[str, flo
     return {r["term"]: r["weight"] for r in found.collect()}  # at most a quarter of the sample's toxic terms
 
 
+def without_stray_marks(text: str) -> str:
+    """``text`` with a space for every quotation mark outside ``QUOTATION``."""
+    out, at = [], 0
+    for m in QUOTATION.finditer(text):
+        out += MARK.sub(" ", text[at:m.start()]), m[0]
+        at = m.end()
+    return "".join([*out, MARK.sub(" ", text[at:])])
+
+
 class Lexicon:
     """Looks words up in a trie, exactly or with one letter changed, added, lost or swapped."""
 
@@ -81,7 +94,7 @@ class Lexicon:
         return (2, stem) if stem else None
 
     def misspelled(self, word: str) -> str | None:
-        """A term at edit distance 1, swapped neighbours included.
+        """A term at edit distance 1, swapped neighbours included; of several the one of most weight.
 
         Runs the Levenshtein automaton of ``word`` along the trie. Its states are places in
         the word, each with or without an edit spent; a branch ends when no state is left.
@@ -90,11 +103,12 @@ class Lexicon:
         near = self.shortened
         if n not in self.lengths or word not in near and not any(word[:i] + word[i + 1:] in near for i in range(n)):
             return None  # spares most words the walk: no one edit leads to a term from here
+        found = []
         stack = [(self.trie, frozenset({(0, 0, "")}))]
         while stack:
             node, states = stack.pop()
             if "" in node and any(not due and n - at + spent <= 1 for at, spent, due in states):
-                return node[""]
+                found.append(node[""])
             for letter, below in node.items():
                 if letter:
                     after = set()
@@ -114,7 +128,7 @@ class Lexicon:
                                 after |= {(at + 2, 1, ""), (at, 1, here)}
                     if after:
                         stack.append((below, frozenset(after)))
-        return None
+        return max(found, key=lambda term: (self.weights[term], term), default=None)
 
     def features(self, text: str | None) -> list[float]:
         """What the model sees of a text; all 0 without a hit.
@@ -126,6 +140,9 @@ class Lexicon:
         hits = self.look_up(tokens)
         if not hits:
             return [0.0] * FEATURES
+        if not QUOTES.isdisjoint(tokens):
+            tokens = TOKEN.findall(without_stray_marks(text.lower()))
+            hits = self.look_up(tokens)
         marks = np.array([i for i, t in enumerate(tokens) if t in QUOTES], np.int64)
         at = np.array([i for i, _ in hits])
         kind, weight = np.array([h[0] for _, h in hits]), np.array([h[1] for _, h in hits])

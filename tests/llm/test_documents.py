@@ -253,3 +253,14 @@ def test_remembered_stretches_give_the_ids_of_whole_texts():
     for text in texts:
         whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole
+
+
+def test_only_whole_quotations_set_abuse_apart():
+    look = toxicity.Lexicon({"worthless": 5.0, "worthlesz": 6.0, "grim*": 2.0})
+    plain = look.features("you are worthless, all of you")
+    for stray in ('a 5" pipe. ', 'a 5" and 6" pipe. ', '" ', '“so it began\n'):
+        marked = look.features(stray + "you are worthless, all of you")
+        assert marked[0] == plain[0] == 1 and marked[8] == 0
+    quoted = look.features('a 5" pipe, he said: "you are worthless", and left')
+    assert quoted[0] == 0 and quoted[8] == 1
+    assert look.misspelled("worthlessz") == "worthlesz"  # one edit from both terms

@@ -13,6 +13,13 @@ def test_article_blocks():
     assert page_lines(None) == page_lines("") == page_lines("<!-- open") == []
 
 
+def test_article_in_a_form_or_beside_a_sidebar():
+    for page in ("<form id='aspnetForm'><nav>Home</nav>{}</form>", "<div class=\"content has-sidebar\">{}</div>",
+                 "<form><input>Search</form><div class='with_ads no-footer'>{}</div>"):
+        assert [x.text for x in page_lines(page.format("<article><p>Text</article>"))] == ["Text"]
+    assert page_lines("<form><p>Name</form><article></article><div class='has-ads sidebar'>x</div>") == []
+
+
 def test_shared_lines_are_a_common_subsequence():
     assert shared_lines(["a", "x", "b", "a", "c"], ["a", "b", "y", "a", "c"]) == {0, 2, 3, 4}
     assert shared_lines([], ["a"]) == set()
