@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelmart.jobs.model import cleaned
 from panelmart.operators import ingest, levels
-from panelmart.sources.tables import (DISRUPTION_EVENTS, EVENT_EXPOSURE, FEED_SCHEDULE, SERIES_CATALOGUE,
-                                      SERIES_PAYLOADS, read_table)
+from panelmart.operators.staging import stage_unkeyed
+from panelmart.sources.tables import (DISRUPTION_EVENTS, EVENT_EXPOSURE, FEED_SCHEDULE, GENERATED_PANEL,
+                                      SERIES_CATALOGUE, SERIES_PAYLOADS, read_table)
 
 
 def _levels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,3 +52,9 @@ def reconcile_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def release_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each scheduled release of each feed landed on time, late or never."""
     return ingest.release_punctuality(read_table(spark, tables_dir, FEED_SCHEDULE), read_table(spark, tables_dir, SERIES_PAYLOADS))
+
+
+def stand_in_fidelity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely the generated stand-in panel follows the observed series."""
+    made = levels.month_levels(stage_unkeyed(read_table(spark, tables_dir, GENERATED_PANEL)))
+    return levels.stand_in_fidelity(_levels(spark, tables_dir), made)

@@ -182,3 +182,23 @@ def partner_diversification(levels: DataFrame, catalogue: DataFrame, category: s
     return (totals.join(held, "month").join(moved, "month").join(year_ago, "month", "left").select(
         "month", "partners", "total_value", "concentration", F.col("top.series_name").alias("top_series"),
         (-F.col("top.s")).alias("top_share"), F.when(F.col("compared"), F.least("moved", F.lit(1.0))).alias("moved_share")))
+
+
+def stand_in_fidelity(observed: DataFrame, stand_in: DataFrame) -> DataFrame:
+    """How closely the levels of a stand-in panel follow the observed ones, for each of its series.
+
+    Both sides have one row per series and month, so they meet in one aggregation, without a join.
+    """
+    rows = (observed.select("series_name", "month", F.col("level").alias("seen"), F.lit(None).cast("double").alias("made"))
+            .unionByName(stand_in.select("series_name", "month", F.lit(None).cast("double").alias("seen"), F.col("level").alias("made")))
+            .groupBy("series_name", "month").agg(F.max("seen").alias("seen"), F.max("made").alias("made")).where("made is not null"))
+    both = F.col("seen").isNotNull()
+    apart = F.col("made") - F.col("seen")
+    seen, made = F.when(both, F.col("seen")), F.when(both, F.col("made"))
+    size = F.sum(F.abs("seen"))
+    varied = (F.min(seen) < F.max(seen)) & (F.min(made) < F.max(made))
+    return rows.groupBy("series_name").agg(
+        F.count("*").alias("stand_in_months"), F.count("seen").alias("common_months"),
+        F.round(F.try_divide(F.sum(apart), size) * 100, 6).alias("bias_pct"),
+        F.round(F.try_divide(F.sum(F.abs(apart)), size) * 100, 6).alias("error_pct"),
+        F.when(varied, F.try_divide(F.covar_pop(seen, made), F.stddev_pop(seen) * F.stddev_pop(made))).alias("correlation"))

@@ -107,7 +107,15 @@ def test_a_partner_that_leaves_counts_as_moved(spark, make_levels):
     assert second == (month(12), 2, 100.0, 0.5, "imports_b", 0.5, pytest.approx(0.5))
 
 
-@pytest.mark.parametrize("job", [jobs.explain_disruptions, jobs.disruption_early_warning, jobs.forecast_backtest, jobs.exposed_event_effect,
+def test_stand_in_series_keep_their_row(make_levels):
+    observed = make_levels({"a": {0: 10, 1: 20, 2: 30, 9: 5}, "flat": {0: 3, 1: 3}, "zero": {0: 0}, "only seen": {0: 1}})
+    made = make_levels({"a": {0: 12, 1: 19, 2: 33, 3: 7}, "flat": {0: 1, 1: 2}, "zero": {0: 4}, "never seen": {0: 1, 1: 2}})
+    got = {r[0]: tuple(r)[1:] for r in ops.stand_in_fidelity(observed, made).collect()}
+    assert got == {"a": (4, 3, round(4 / 60 * 100, 6), 10.0, pytest.approx(np.corrcoef([10, 20, 30], [12, 19, 33])[0, 1])),
+                   "flat": (2, 2, -50.0, 50.0, None), "zero": (1, 1, None, None, None), "never seen": (2, 0, None, None, None)}
+
+
+@pytest.mark.parametrize("job", [jobs.stand_in_fidelity, jobs.explain_disruptions, jobs.disruption_early_warning, jobs.forecast_backtest, jobs.exposed_event_effect,
                                  jobs.partner_diversification, jobs.reconcile_quarters, jobs.release_punctuality], ids=lambda j: j.__name__)
 def test_odd_tables(spark, odd, job):
     assert job(spark, odd).count() > 0
