@@ -3,14 +3,16 @@
 Patterns with their checks give the base spans. Broader generators propose what the patterns
 miss: card and phone numbers with other digits before or after them, local phone numbers, and
 addresses with "at" or "dot" written out. They try every place in the text, wherever a pattern's
-match began or ended. Boosted trees over format and context decide which of the numbers are
-redacted too; for addresses the form alone decides. Texts are only touched by built-in column
-functions; the trees become one column expression.
+match began or ended. Of the numbers that pass their check, boosted trees over format and context
+keep those that are unlikely to pass it by chance; for addresses the form alone decides. Texts are
+only touched by built-in column functions; the trees become one column expression.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,9 +32,9 @@ PATTERNS = {
 }
 #: Cheap conditions without which a text has no match.
 NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-#: What follows each place where a number can begin, up to 20 digits. One character is consumed, so
-#: that the next number is tried as well.
-STRETCH = r"(?<![0-9+])(?=(\+?\(?[0-9](?:[\x20().-]{0,3}[0-9]){8,19}+))[0-9+(]"
+#: What follows each place where a number can begin, up to 20 digits and the character after them.
+#: One character is consumed, so that the next number is tried as well.
+STRETCH = r"(?<![0-9+])(?=(\+?\(?[0-9](?:[\x20().-]{0,3}[0-9]){8,19}+[^0-9]?))[0-9+(]"
 STRETCH_NEED = r"[0-9](?:[\x20().-]{0,3}[0-9]){8}"
 CARD_FORMS = (
     r"[0-9]{12,19}",
@@ -65,29 +67,55 @@ WRITTEN = {
 MARKS = (" dot ", " DOT ", "dot]", "dot)", "dot}", "dot>", "DOT]", "DOT)", "[.]", "(.)", "{.}", "<.>",
          "at]", "at)", "at}", "at>", "AT]", "AT)", "[@]", "(@)", "{@}", "<@>", "dot ]", "dot )", "at ]", "at )")
 SPANS = "array<struct<start:int,hit:string,before:string>>"
-FEATURES = ("digits", "check", "separators", "letter_before", "phone_form", "phone")
+#: Words that announce a number of the two kinds.
+CUES = r"(?i)\b(?:card|visa|mastercard|amex|tel|phone|call|fax|mobile)\b[^\p{L}0-9]*$"
+#: Inputs of the trees, all small whole numbers. What makes a number valid is not among them.
+FEATURES = ("digits", "separators", "brackets", "digits_at_end", "digits_after", "letter_before", "letter_after", "cue")
+#: Characters kept before a match, for its context.
+CONTEXT = 16
+#: Examples that the trees are trained on; larger counts are scaled down together.
+EXAMPLES = 100_000
+
+
+class Judge(NamedTuple):
+    """Trees for the numbers of one kind, and the score from which on they are personal data."""
+
+    forest: Forest
+    threshold: float
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each value combined with all before it, in about log(n) passes over the array."""
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int"))
+    return F.aggregate(F.transform(steps, lambda k: F.pow(F.lit(2), k).cast("int")), values, lambda a, step: F.transform(
+        a, lambda x, i: F.when(i < step, x).otherwise(combine(x, F.get(a, i - step)))))
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out only once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def find_spans(text: Column, pattern: str, need: str | Column = "", ahead: bool = False) -> Column:
-    """Leftmost matches in order, each with its start in code points and the character before it.
+    """Leftmost matches in order, each with its start in code points and the characters before it.
 
     With ``ahead`` the pattern consumes one character, and its first group holds the match.
     """
-    gaps, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(int(ahead)))
-    state = F.aggregate(
-        F.zip_with(gaps, hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit"))),
-        F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as {SPANS})").alias("out")),
-        lambda a, x: F.when(x["hit"].isNull(), a).otherwise(F.struct(
-            (a["at"] + F.length(x["gap"]) + (F.lit(1) if ahead else F.length(x["hit"]))).alias("at"),
-            F.concat(a["out"], F.array(F.struct(
-                (a["at"] + F.length(x["gap"])).alias("start"), x["hit"].alias("hit"),
-                F.substring(x["gap"], -1, 1).alias("before")))).cast(SPANS).alias("out"))),
-        lambda a: a["out"])
+    def used(hit: Column) -> Column:
+        return F.lit(1) if ahead else F.length(hit)
+
+    pieces = F.zip_with(
+        F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(int(ahead))),
+        lambda gap, hit: F.struct(hit.alias("hit"), F.substring(gap, -CONTEXT, CONTEXT).alias("before"),
+                                  (F.length(gap) + F.coalesce(used(hit), F.lit(0))).alias("moved")))
+    spans = _given(pieces, lambda p: F.zip_with(
+        p, _running(F.transform(p, lambda x: x["moved"]), lambda x, y: x + y),
+        lambda x, end: F.struct((end - used(x["hit"])).alias("start"), x["hit"].alias("hit"), x["before"].alias("before"))))
     if isinstance(need, Column):
         possible = need
     else:
         possible = text.contains(need) if need else text.rlike("[0-9]{2}|[0-9][ -][0-9]")
-    return F.when(possible, state).otherwise(F.expr(f"cast(array() as {SPANS})"))
+    return F.when(possible, F.filter(spans, lambda s: s["hit"].isNotNull())).otherwise(F.expr(f"cast(array() as {SPANS})"))
 
 
 def _digits(hit: Column) -> Column:
@@ -111,58 +139,72 @@ def _valid(kind: str, hit: Column) -> Column:
     return F.length(digits).between(9, 15) if kind == "phone" else F.lit(True)
 
 
-def span_features(span: Column, kind: str) -> list[Column]:
-    """The trees' inputs for a candidate of a kind, in the order of ``FEATURES``."""
-    hit, digits = span["hit"], _digits(span["hit"])
-    return [F.length(digits), _valid(kind, hit), F.length(hit) - F.length(digits),
-            span["before"].rlike(r"\p{L}"),
-            hit.rlike(r"^\+?[0-9]*[\x20.-]?\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}$"), F.lit(kind == "phone")]
-
-
-def _in_forms(stretches: Column, forms: tuple[str, ...]) -> Column:
-    """The numbers of the given forms that begin the stretches, in the order of the forms at each place."""
-    each = F.transform(stretches, lambda s: F.array(*[F.struct(
-        s["start"].alias("start"), F.regexp_extract(s["hit"], f"^(?:{form})(?![0-9])", 0).alias("hit"),
-        s["before"].alias("before")) for form in forms]))
-    return F.filter(F.flatten(each), lambda s: s["hit"] != "")
-
-
-def _with_features(spans: Column, kind: str) -> Column:
-    """The spans with their features, which are worked out once for all trees."""
-    return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["hit"].alias("hit"), F.array(
-        *[x.cast("double") for x in span_features(s, kind)]).alias("x")))
+def _numbers(stretches: Column, kind: str) -> Column:
+    """Numbers in the forms of a kind that begin the stretches: (start, hit, x), x their ``FEATURES``.
 
-
-def fit_redactor(docs: DataFrame, most_docs: int = 20_000, precision: float = 0.99) -> tuple[Forest, float]:
-    """Trees and the threshold from which on at least ``precision`` of the known spans are right.
-
-    Learns from what the card and phone patterns match in at most ``most_docs`` documents with
-    digits, those with the lowest hash: matches that pass the checks are examples, the others
-    counter-examples, each for its own kind only, as a phone number fails the check of cards.
-    Without both sorts of examples the threshold lets nothing pass.
+    At each place they come in the order of the forms.
+    """
+    def features(stretch: Column, hit: Column) -> Column:
+        rest = F.substring(stretch["hit"], F.length(hit) + 1, F.lit(40))
+        return F.array(*[x.cast("int") for x in (
+            F.length(_digits(hit)), F.length(hit) - F.length(_digits(hit)), hit.contains("("),
+            F.length(F.regexp_extract(hit, "[0-9]+$", 0)), F.length(_digits(rest)),
+            stretch["before"].rlike(r"\p{L}$"), rest.rlike(r"^\p{L}"), stretch["before"].rlike(CUES))])
+
+    forms = CARD_FORMS if kind == "card" else PHONE_FORMS
+    each = F.transform(stretches, lambda s: F.filter(F.transform(
+        F.array(*[F.regexp_extract(s["hit"], f"^(?:{form})(?![0-9])", 0) for form in forms]),
+        lambda hit: F.when(hit != "", F.struct(s["start"].alias("start"), hit.alias("hit"), features(s, hit).alias("x")))),
+        lambda n: n.isNotNull()))
+    return F.flatten(each)
+
+
+def fit_redactor(docs: DataFrame, precision: float = 0.8) -> tuple[Judge, Judge]:
+    """What decides on card and on phone numbers, learned from all documents.
+
+    The trees learn in which formats and contexts numbers are what they look like. A number in
+    the form of a card is an example if its check-sum is right, else a counter-example. Phone
+    numbers have no check-sum: those with a country code are the examples, valid cards the
+    counter-examples. Only counts of equal inputs leave the tasks; inputs are a few small
+    numbers, so there are few of them however many documents there are.
+
+    Half of the documents, told by a hash of the text, train the trees. The other half sets the
+    threshold: the lowest score from which on a share of ``precision`` is right. One in ten other
+    numbers passes the check-sum by chance, so nine failures stand for one wrong pass. Without
+    examples in both halves the threshold lets nothing pass.
     """
-    chosen = docs.where(F.col("text").rlike("[0-9]{3}")).select("text").orderBy(F.xxhash64("text")).limit(most_docs)
-    found = []
-    for kind in ("card", "phone"):
-        spans = chosen.select(F.explode(find_spans(F.col("text"), PATTERNS[kind], NEEDS[kind])).alias("s"))
-        found.append(spans.select(F.array(*[x.cast("double") for x in span_features(F.col("s"), kind)]).alias("x"),
-                                  _valid(kind, F.col("s.hit")).cast("int").alias("y")))
-    counts = reduce(DataFrame.union, found).groupBy("x", "y").agg(F.count("*").alias("n")).collect()  # few distinct forms
-    counts.sort(key=lambda r: (r["x"], r["y"]))
-    times = [min(r["n"], 200) for r in counts]
-    x = np.repeat(np.array([r["x"] for r in counts]).reshape(-1, len(FEATURES)), times, axis=0)
-    y = np.repeat(np.array([r["y"] for r in counts], float), times)
-    forest = train(x, y, trees=12, depth=3, rate=0.5)
-    if not len(forest.value):
-        return forest, 2.0
-    score = forest.predict(x)
+    stretches = docs.where(F.col("text").rlike(STRETCH_NEED)).select(
+        (F.pmod(F.xxhash64("text"), F.lit(2)) == 0).alias("held"), find_spans(F.col("text"), STRETCH, F.lit(True), ahead=True).alias("s"))
+    cards = stretches.select("held", F.explode(_numbers(F.col("s"), "card")).alias("n")).select(
+        "held", "n.x", _valid("card", F.col("n.hit")).alias("passes"))
+    phones = stretches.select("held", F.explode(_numbers(F.col("s"), "phone")).alias("n")).where(
+        F.col("n.hit").startswith("+") & _valid("phone", F.col("n.hit"))).select("held", "n.x")
+    found = (cards.withColumn("kind", F.lit("card")).unionByName(phones.select("held", "x", F.lit(True).alias("passes"), F.lit("phone").alias("kind")))
+             .groupBy("kind", "held", "x", "passes").agg(F.count("*").alias("n")).collect())
+    found.sort()
+    shown = [(r["held"], r["x"], r["passes"], r["n"]) for r in found if r["kind"] == "card"]
+    called = [(r["held"], r["x"], True, r["n"]) for r in found if r["kind"] == "phone"]
+    called += [(held, x, False, n) for held, x, passes, n in shown if passes]
+    return _judge(shown, precision, failures_per_error=9), _judge(called, precision, failures_per_error=1)
+
+
+def _judge(counts: list[tuple], precision: float, failures_per_error: int) -> Judge:
+    """Trees from the counts (held, x, passes, n) that are not held, a threshold from the others."""
+    held = np.array([c[0] for c in counts], bool)
+    x = np.array([c[1] for c in counts], float).reshape(-1, len(FEATURES))
+    y, n = np.array([c[2] for c in counts], float), np.array([c[3] for c in counts], float)
+    times = np.ceil(n * min(1, EXAMPLES / max(1, n[~held].sum()))).astype(int)[~held]
+    forest = train(np.repeat(x[~held], times, axis=0), np.repeat(y[~held], times), trees=12, depth=3, rate=0.5)
+    if not len(forest.value) or not held.any():
+        return Judge(forest, 2.0)
+    score = forest.predict(x[held])
     order = np.argsort(-score, kind="stable")
-    right = np.cumsum(y[order]) / np.arange(1, len(y) + 1)
-    last = np.flatnonzero((right >= precision) & (np.diff(score[order], append=-1) < 0))
+    score, good, bad = score[order], (n * y)[held][order].cumsum(), (n * (1 - y))[held][order].cumsum()
+    last = np.flatnonzero((bad / failures_per_error <= (1 - precision) * good) & (good > 0) & (np.diff(score, append=-1) < 0))
     if not len(last):
-        return forest, 2.0
+        return Judge(forest, 2.0)
     # halfway to the next lower score, as the column expression may round otherwise than NumPy
-    return forest, float(max(0.5, np.append(score[order], 0)[last[-1]:last[-1] + 2].mean()))
+    return Judge(forest, float(max(0.5, np.append(score, 0)[last[-1]:last[-1] + 2].mean())))
 
 
 def forest_column(forest: Forest, features: list[Column]) -> Column:
@@ -180,12 +222,44 @@ def forest_column(forest: Forest, features: list[Column]) -> Column:
     return reduce(lambda a, b: a + b, [node(t, 0) for t in range(len(forest.value))], F.lit(forest.start))
 
 
-def with_spans(docs: DataFrame, forest: Forest, threshold: float) -> DataFrame:
+def _apart(spans: Column, taken: Column) -> Column:
+    """The spans that overlap none of the taken ones, in text order."""
+    def marked(array: Column, new: int) -> Column:
+        return F.transform(array, lambda s, i: F.struct(s["start"].alias("start"), F.lit(new).alias("new"), i.alias("i"), s["kind"].alias("kind"), s["end"].alias("end")))
+
+    def free(both: Column) -> Column:
+        ends = _running(F.transform(both, lambda s: F.when(s["new"] == 0, s["end"]).otherwise(0)), F.greatest)
+        starts = F.reverse(_running(F.transform(F.reverse(both), lambda s: F.when(s["new"] == 0, s["start"]).otherwise(F.lit((1 << 31) - 1))), F.least))
+        around = F.zip_with(ends, starts, lambda e, s: F.struct(e.alias("before"), s.alias("next")))
+        told = F.zip_with(both, around, lambda s, a: F.when(
+            (s["new"] == 1) & (a["before"] <= s["start"]) & (a["next"] >= s["end"]), F.struct(
+                s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))))
+        return F.filter(told, lambda s: s.isNotNull())
+
+    return _given(F.sort_array(F.concat(marked(taken, 0), marked(spans, 1))), free)
+
+
+def _leftmost(spans: Column) -> Column:
+    """Spans in text order without those that overlap an earlier one that stays."""
+    return F.aggregate(spans, F.slice(spans, 1, 0), lambda kept, s: F.when(
+        F.coalesce(F.get(kept, F.size(kept) - 1)["end"], F.lit(0)) > s["start"], kept).otherwise(F.concat(kept, F.array(s))))
+
+
+def _chosen(numbers: Column, kind: str, judge: Judge) -> Column:
+    """The numbers that pass their check and that the trees take for personal data."""
+    least = float(np.log(judge.threshold / (1 - judge.threshold)))
+    return F.filter(numbers, lambda n: _valid(kind, n["hit"]) & (
+        forest_column(judge.forest, [n["x"][i] for i in range(len(FEATURES))]) >= least))
+
+
+def with_spans(docs: DataFrame, cards: Judge, phones: Judge) -> DataFrame:
     """``docs`` plus ``base`` and ``spans``: arrays of (start, kind, end) in text order.
 
     Starts and ends count code points, end exclusive; ``kind`` is a place in ``KINDS``.
     ``spans`` holds all of ``base`` and the chosen candidates that overlap none of them, nor each
-    other. Null and empty texts have none; repeated rows are judged alike.
+    other; where they do, the kinds come first in their order, then what begins first. Null and
+    empty texts have none; repeated rows are judged alike. Columns of ``docs`` named ``base`` or
+    ``spans`` are replaced.
     """
     text = F.coalesce("text", F.lit(""))
 
@@ -197,21 +271,19 @@ def with_spans(docs: DataFrame, forest: Forest, threshold: float) -> DataFrame:
         return F.filter(find_spans(text, PATTERNS[kind], NEEDS[kind]), lambda s: _valid(kind, s["hit"]))
 
     base = F.concat(*[shaped(passing(kind), i) for i, kind in enumerate(KINDS)])
-    rows = docs.withColumn("base", F.sort_array(base))
+    rows = docs.withColumn("base", F.sort_array(base)).withColumn("spans", F.col("base"))
     written = reduce(lambda a, b: a | b, [text.contains(m) for m in MARKS])
     long_run = text.rlike(r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]++\.[0-9]")
-    more = [shaped(find_spans(text, WRITTEN["email"], written), 0), shaped(find_spans(text, WRITTEN["ip"], written | long_run), 1)]
-    if threshold <= 1:
-        cut = float(np.log(threshold / (1 - threshold))) if threshold < 1 else 30.0
-        rows = rows.withColumn("_stretches", find_spans(text, STRETCH, text.rlike(STRETCH_NEED), ahead=True))
-        for kind, forms in (("card", CARD_FORMS), ("phone", PHONE_FORMS)):
-            chosen = F.filter(_with_features(_in_forms(F.col("_stretches"), forms), kind),
-                              lambda s: forest_column(forest, [s["x"][i] for i in range(len(FEATURES))]) >= cut)
-            more.append(shaped(chosen, KINDS.index(kind)))
-    rows = rows.withColumn("_more", F.concat(*more))
-    free = F.aggregate("_more", F.col("base"), lambda kept, m: F.when(
-        F.exists(kept, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])), kept).otherwise(F.concat(kept, F.array(m))))
-    return rows.withColumn("spans", F.sort_array(free)).drop("_more", "_stretches")
+    more = {"email": find_spans(text, WRITTEN["email"], written), "ip": find_spans(text, WRITTEN["ip"], written | long_run)}
+    rows = rows.withColumn("_stretches", find_spans(text, STRETCH, text.rlike(STRETCH_NEED), ahead=True))
+    for kind, judge in (("card", cards), ("phone", phones)):
+        if judge.threshold < 1:
+            more[kind] = _chosen(_numbers(F.col("_stretches"), kind), kind, judge)
+    for kind, found in more.items():
+        rows = rows.withColumn("_more", shaped(found, KINDS.index(kind)))
+        rows = rows.withColumn("spans", F.when(F.size("_more") == 0, F.col("spans")).otherwise(
+            F.concat("spans", _given(_apart(F.col("_more"), F.col("spans")), _leftmost))))
+    return rows.withColumn("spans", F.sort_array("spans")).drop("_more", "_stretches")
 
 
 def _told(spans: str) -> Column:

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -159,7 +160,7 @@ def test_personal_data_matches_the_plain_patterns(make_docs):
     pick = random.Random(5)  # addresses and numbers below are made up for the test
     parts = ["a", "1", "23", "192.168.", "1.1", "+1", " ", "(", "-", ".", "@", "b.com", "4111 1111 1111 1111", "é", "🙂", "0000255", "+44 20 7946 0958"]
     texts = [None, *["".join(pick.choices(parts, k=pick.randint(0, 25))) for _ in range(400)]]
-    forest, threshold = pii.fit_redactor(make_docs(texts))
+    judges = pii.fit_redactor(make_docs(texts))
     plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
              "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
@@ -171,14 +172,49 @@ def test_personal_data_matches_the_plain_patterns(make_docs):
             return 12 <= len(digits) <= 19 and sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(digits[::-1])) % 10 == 0
         return kind == "email" or 9 <= len(digits) <= 15
 
-    for r in pii.with_spans(make_docs(texts), forest, threshold).collect():
+    for r in pii.with_spans(make_docs(texts), *judges).collect():
         want = sorted((m.start(), k, m.end()) for k, kind in enumerate(pii.KINDS) for m in re.finditer(plain[kind], r["text"] or "") if right(kind, m.group()))
         assert [tuple(s) for s in r["base"]] == want and set(r["base"]) <= set(r["spans"])
 
 
+def numbered_texts():
+    """Texts with made-up card and phone numbers, and identifiers that only look like them."""
+    pick = random.Random(11)
+    texts = []
+    for k in range(120):
+        digits = [4, *(pick.randrange(10) for _ in range(14))]
+        total = sum(d if i % 2 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits))
+        card = "".join(map(str, [*digits, -total % 10]))
+        texts.append(f"paid with {' '.join(card[i:i + 4] for i in range(0, 16, 4)) if k % 2 else card}{' 09/31' * (k % 3 == 0)}, thanks")
+        texts.append(f"call +{pick.choice(['44 20 7946', '1 415-555', '1 (212) 555'])}{'- '[k % 2]}{pick.randrange(1000, 10000)}.")
+        texts.append(f"build {pick.choice('abcdef')}{pick.randrange(10 ** 15, 10 ** 16)}{pick.choice('abcdef')}9 of {k}")
+    return texts
+
+
+def test_number_trees_learn_from_format_and_context(make_docs):
+    for judge in pii.fit_redactor(make_docs(numbered_texts())):
+        assert 0.5 <= judge.threshold < 1
+    cards, phones = pii.fit_redactor(make_docs(numbered_texts() + [
+        f"lot {k % 9000 + 1000} {k * 7 % 9000 + 1000} {k * 13 % 9000 + 1000} {k * 29 % 9000 + 1000} 77" for k in range(400)]))
+    used = {pii.FEATURES[f] for f, t in zip(cards.forest.feature.ravel(), cards.forest.threshold.ravel(), strict=True) if t < np.inf}
+    assert len(used) >= 2 and used & {"letter_before", "letter_after"} and used & {"digits_after", "separators"}
+    nothing = pii.fit_redactor(make_docs([None, "", "no numbers"]))
+    assert all(judge.threshold > 1 for judge in nothing)
+
+
+def test_long_texts_full_of_numbers_take_little_time(make_docs):
+    judges = pii.fit_redactor(make_docs(numbered_texts()))
+    numbers = " ".join(str(k * 7919 % 1000) for k in range(270_000))  # about 1 MB
+    mails = "a@b.example " * 20_000
+    begin = time.monotonic()
+    rows = sorted(pii.with_spans(make_docs([numbers, mails]), *judges).selectExpr("doc_id", "size(base) n", "get(base, 19999).start at").collect())
+    assert time.monotonic() - begin < 60
+    assert rows[1]["n"] == 20_000 and rows[1]["at"] == 12 * 19_999
+
+
 def test_personal_data_beside_other_digits_is_found(make_docs):
     # all numbers and addresses are made up for the test
-    known = ["card 4111 1111 1111 1111.", "card 4111 1111 1111 1112.", "call +44 20 7946 0958.", "call +1 415-555-2671.", "+12 34.", "in 2024", "no 123-456"] * 5
+    known = numbered_texts()
     hidden = [("card", "4111 1111 1111 1111", " 12/27"), ("card", "5500-0000-0000-0004", " 123 45"), ("card", "3782 822463 10005", " 11 29"),
               ("phone", "+44 20 7946 0958", " 2024 17"), ("phone", "415-555-2671", ""), ("phone", "020 7946 0958", ""), ("phone", "06 12 34 56 78", ""),
               ("email", "jo.doe [at] example [dot] com", ""), ("email", "jo at mail dot example dot org", ""),
@@ -187,7 +223,7 @@ def test_personal_data_beside_other_digits_is_found(make_docs):
     texts = known + [f"é {before.get(hit, 'see ')}{hit}{after} ok" for _, hit, after in hidden]
     texts += ["1234 4111 1111 1111 1111 12", "look at the dot on top", "no 4111 1111 1111 1112 12/27", "é"]
     docs = make_docs(texts)
-    rows = sorted(pii.with_spans(docs, *pii.fit_redactor(docs)).collect(), key=lambda r: r["doc_id"])
+    rows = sorted(pii.with_spans(docs, *pii.fit_redactor(make_docs(known))).collect(), key=lambda r: r["doc_id"])
     told = [[(pii.KINDS[s["kind"]], r["text"][s["start"]:s["end"]]) for s in r["spans"]] for r in rows[len(known):]]
     assert told == [*[[(kind, hit)] for kind, hit, _ in hidden], [("card", "4111 1111 1111 1111")], [], [], []]
 
@@ -234,6 +270,7 @@ def test_empty_tables(spark, make_docs):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert simhash.near_duplicates(none).count() == 0
     assert mixing.mix_sources(none).count() == 0
+    assert pii.with_spans(none, *pii.fit_redactor(none)).count() == 0
     assert quality_rules.judge_documents(none, labels).count() == 0
     assert token_files.tokenized_documents(none).count() == 0
     forest = quality_model.fit_quality(none, labels, quality_model.fold(4) != 2)
