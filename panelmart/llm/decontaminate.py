@@ -1,8 +1,8 @@
 """Training documents that contain test items, copied or edited.
 
 Local alignment (Smith-Waterman, by words) of a passage with an item scores it, so that
-changed, added and lost words count for what they are. Only passages that share enough word
-pairs with the item are aligned; how many are enough follows from the score, so no copy that
+changed, added and lost words count for what they are. Only passages that share enough of the
+item's rare word pairs are aligned; how many are enough follows from the score, so no copy that
 reaches it is missed.
 """
 
@@ -23,6 +23,8 @@ from panelmart.llm.common import read_table
 WORD = re.compile(r"\w+")
 #: Test items are searched in blocks of about this many characters, the most that tasks get.
 BLOCK_CHARS = 16_000_000
+#: Rare pairs that a passage must share with an item before they are aligned, in short items fewer.
+SEEDS = 4
 
 
 class Items(NamedTuple):
@@ -31,7 +33,8 @@ class Items(NamedTuple):
     ids: list[int]
     vocabulary: dict[str, int]  # from 1; 0 stands for all other words
     words: list[np.ndarray]
-    pairs: np.ndarray  # sorted distinct codes of all near word pairs
+    enough: np.ndarray  # rare pairs of each item that any copy of it shares
+    pairs: np.ndarray  # sorted distinct codes of all rare pairs
     first: np.ndarray  # where the owners of each pair start, and the end of the last ones
     owners: np.ndarray  # the items that hold each pair
 
@@ -47,16 +50,33 @@ def _near_pairs(words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(places), np.concatenate(codes)
 
 
-def _index(rows: list) -> Items:
+def _index(rows: list, min_score: float = 0.5) -> Items:
+    """The items, and which of them hold each of their rare near word pairs.
+
+    An alignment of m common words and e edits scores m - e/2. At most e/2 of its m - 1 steps
+    from one common word to the next have two edits or more between them, so a score of s
+    leaves s - 1 steps with one edit or none, each a near pair on both sides. Of these, all but
+    ``SEEDS`` may be left out: each item leaves out its most common pairs, those that most items
+    hold, as long as they occur in it no more often than that.
+    """
     vocabulary: dict[str, int] = {}
     words = [np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in WORD.findall((r["text"] or "").lower())],
                       np.int64) for r in rows]
-    held = [np.unique(_near_pairs(w, len(vocabulary) + 1)[1]) for w in words]
+    seen = [np.unique(_near_pairs(w, len(vocabulary) + 1)[1], return_counts=True) for w in words]
+    known, items_with = np.unique(np.concatenate([np.zeros(0, np.int64), *(c for c, _ in seen)]), return_counts=True)
+    held, enough = [], []
+    for w, (codes, times) in zip(words, seen, strict=True):
+        shared = max(1, int(np.ceil(min_score * len(w) - 1e-9)) - 1)
+        common = np.argsort(-items_with[np.searchsorted(known, codes)], kind="stable")
+        left_out = np.cumsum(times[common])
+        n = int(np.searchsorted(left_out, max(0, shared - SEEDS), "right"))
+        held.append(codes[common[n:]])
+        enough.append(shared - (int(left_out[n - 1]) if n else 0))
     codes = np.concatenate([np.zeros(0, np.int64), *held])
     order = np.argsort(codes, kind="stable")
     pairs, first = np.unique(codes[order], return_index=True)
     owners = np.repeat(np.arange(len(words), dtype=np.int32), [len(h) for h in held])[order]
-    return Items([r["item_id"] for r in rows], vocabulary, words, pairs, np.append(first, len(codes)), owners)
+    return Items([r["item_id"] for r in rows], vocabulary, words, np.array(enough, np.int64), pairs, np.append(first, len(codes)), owners)
 
 
 def _document_words(text: str | None, vocabulary: dict[str, int]) -> np.ndarray:
@@ -112,7 +132,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5,
     found = None
     for k in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).select("item_id", "text").distinct().collect()
-        part = _search(docs, _index([r for r in rows if len(WORD.findall(r["text"] or "")) >= min_words]), min_score)
+        part = _search(docs, _index([r for r in rows if len(WORD.findall(r["text"] or "")) >= min_words], min_score), min_score)
         found = part if found is None else found.unionByName(part)
     return found if found is not None else spark.createDataFrame([], SCHEMA)
 
@@ -123,20 +143,17 @@ SCHEMA = "doc_id long, item_id long, score double, last_word long"
 def _search(docs: DataFrame, items: Items, min_score: float) -> DataFrame:
     """Pairs of one block of items.
 
-    An alignment of m common words and e edits scores m - e/2. At most e/2 of its m - 1 steps
-    from one common word to the next have two edits or more between them, so a score of s
-    leaves s - 1 steps with one edit or none, each a near pair on both sides. With n words in
-    the item the alignment covers at most m + e <= 3n - 2s words of the document.
+    With n words in the item, an alignment of m common words and e edits that scores s covers at
+    most m + e <= 3n - 2s words of the document.
     """
     lengths = np.array([len(w) for w in items.words], np.int64)
-    enough = np.maximum(1, np.ceil(min_score * lengths - 1e-9).astype(np.int64) - 1)
     reach = np.ceil((3 - 2 * min_score) * lengths).astype(np.int64)
 
     def leaks(text: str | None) -> Iterator[tuple[int, float, int]]:
         words = _document_words(text, items.vocabulary)
         shared = _shared_pairs(words, items)
         item = shared >> 32
-        last = np.arange(len(shared)) + enough[item] - 1
+        last = np.arange(len(shared)) + items.enough[item] - 1
         inside = np.flatnonzero(last < len(shared))
         starts = shared[inside[shared[last[inside]] - shared[inside] <= reach[item[inside]]]]
         passages: dict[int, list[list[int]]] = defaultdict(list)
@@ -167,9 +184,14 @@ def _search(docs: DataFrame, items: Items, min_score: float) -> DataFrame:
 
 
 def without_test_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no test item is found; those with a null doc_id stay."""
-    hit = contaminated(docs, benchmark).select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    """The documents in which no test item is found, columns unchanged.
+
+    Verdicts follow the text, so rows with null or repeated doc_ids are judged like any other.
+    """
+    key = F.xxhash64("text")
+    hit = contaminated(docs.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("found")).distinct()
+    rows = docs.select(F.struct("*").alias("document"), key.alias("key"))
+    return rows.join(hit, F.col("key") == F.col("found"), "left_anti").select("document.*")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

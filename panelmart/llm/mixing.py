@@ -136,11 +136,10 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sha
     """The mix itself: every document as often as ``mix_sources`` takes it, columns unchanged."""
     plan = mix_sources(docs, weights, share).where("copies > 0").select(
         F.col("doc_id").alias("d"), F.col("source").alias("s"), F.col("size").alias("n"), "copies")
-    keyed = docs.withColumn("_mix_size", word_count())
-    same = (F.col("doc_id").cast("long").eqNullSafe(F.col("d")) & F.col("source").cast("string").eqNullSafe(F.col("s"))
-            & (F.col("_mix_size") == F.col("n")))
-    return (keyed.join(plan, same).withColumn("_mix_copy", F.explode(F.expr("sequence(1, copies)")))
-            .select(*docs.columns))
+    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("id"),
+                       F.col("source").cast("string").alias("of"), word_count().alias("words"))
+    same = F.col("id").eqNullSafe(F.col("d")) & F.col("of").eqNullSafe(F.col("s")) & (F.col("words") == F.col("n"))
+    return rows.join(plan, same).select("document", F.explode(F.expr("sequence(1, copies)"))).select("document.*")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

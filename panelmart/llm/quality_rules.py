@@ -120,6 +120,12 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return with_rules(docs, weights)
 
 
+def kept_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that the rules keep, columns unchanged whatever their names."""
+    rows = docs.select("doc_id", "text", F.struct("*").alias("document"))
+    return judge_documents(rows, labels).where("kept").select("document.*")
+
+
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule counts and verdict of every document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")

@@ -48,13 +48,15 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, fp): one row per document; fp is the fingerprint's 64 bits as a signed long."""
+    """(doc_id, text_key, fp): one row per document; fp is the fingerprint's 64 bits as a signed
+    long, text_key a hash that tells texts apart."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             fps = np.array([fingerprint(t, shingle_words) for t in b["text"]], np.uint64)
-            yield pd.DataFrame({"doc_id": b["doc_id"], "fp": fps.view(np.int64)})
+            yield pd.DataFrame({"doc_id": b["doc_id"], "text_key": b["text_key"], "fp": fps.view(np.int64)})
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text")).mapInPandas(run, "doc_id long, fp long")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInPandas(
+        run, "doc_id long, text_key long, fp long")
 
 
 def gray_rank(values: np.ndarray) -> np.ndarray:
@@ -196,6 +198,13 @@ def fingerprint_links(fps: DataFrame, max_distance: int = 3) -> DataFrame:
     return spread.mapInPandas(run, "a long, b long")
 
 
+def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
+    """(fp, root): each distinct fingerprint with one that stands for its component."""
+    distinct = cut(prints.select("fp").distinct())
+    roots = connected_components(fingerprint_links(distinct, max_distance), "a", "b")
+    return distinct.join(roots, distinct["fp"] == roots["node"], "left").select("fp", F.coalesce("root", "fp").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """(doc_id, fp, component_id) for every document.
 
@@ -205,25 +214,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     Rows with a null doc_id never name a component unless it has no other rows (then null).
     """
     prints = cut(with_fingerprints(docs, shingle_words))
-    distinct = cut(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(fingerprint_links(distinct.select("fp"), max_distance), "a", "b")
-    grouped = (distinct.join(roots, distinct["fp"] == roots["node"], "left")
-               .select("fp", "first_id", F.coalesce("root", "fp").alias("root")))
+    grouped = _groups(prints, max_distance).join(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "fp")
     lowest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = grouped.join(lowest, "root").select("fp", "component_id")
     return prints.join(named, "fp").select("doc_id", "fp", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """The documents without near duplicates: of each component, the row of its smallest
-    doc_id stays; of rows that share that doc_id, one. Rows with a null doc_id in a
-    component of such rows alone all stay, as nothing tells them apart."""
-    found = near_duplicates(docs, shingle_words, max_distance)
-    kept = found.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi")
-    once = named.dropDuplicates(["doc_id"])
-    unnamed = docs.where("doc_id is null")
-    return once.unionByName(unnamed)
+    """The documents without near duplicates, columns unchanged.
+
+    Of each component one row stays: that of the smallest doc_id, null last. Different texts
+    may share a doc_id; each counts for its own component.
+    """
+    prints = cut(with_fingerprints(docs, shingle_words))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key"))
+    firsts = prints.groupBy("fp").agg(first.alias("first"))
+    kept = (_groups(prints, max_distance).join(firsts, "fp").groupBy("root").agg(F.min("first").alias("first"))
+            .select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_key").alias("kept_key")))
+    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("key"))
+    named = rows.join(kept, (F.col("key") == F.col("kept_key")) & F.col("id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return named.dropDuplicates(["id", "key"]).select("document.*")
 
 
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
