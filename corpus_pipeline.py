@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelmart.llm.common import read_table
 from panelmart.llm.decontaminate import without_test_items
 from panelmart.llm.mixing import mixed_documents
-from panelmart.llm.quality_rules import judge_documents
+from panelmart.llm.quality_rules import kept_documents
 from panelmart.llm.simhash import keep_one_per_group
 from panelmart.llm.token_files import tokenized_documents
 from panelmart.sources.workspace import run_folder
@@ -19,7 +19,7 @@ from panelmart.sources.workspace import run_folder
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality rules keep."""
-    return judge_documents(docs, read_table(spark, sf_dir, "labels")).where("kept").select(*docs.columns)
+    return kept_documents(docs, read_table(spark, sf_dir, "labels"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
