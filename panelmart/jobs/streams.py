@@ -14,8 +14,11 @@ from panelmart.streaming import streams
 
 
 def _glob(name: str) -> str:
-    """Files of one table in a landing folder: <name>.parquet by default."""
-    return f"{name}.parquet"
+    """One table in a landing folder: <name>.parquet, a file or a folder of files.
+
+    The braces make it a pattern, as a stream takes a single file only by a pattern.
+    """
+    return f"{{{name}.parquet}}"
 
 
 def stream_clean_raw(spark: SparkSession, tables_dir: str, folder: str | None = None,

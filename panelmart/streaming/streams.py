@@ -25,15 +25,16 @@ from panelmart.sources.store import TableStore
 
 def read_stream(spark: SparkSession, path: str, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet file stream over a landing folder; the schema comes from the files."""
-    batch = spark.read
-    stream = spark.readStream
+    """A Parquet file stream over a landing folder; the schema comes from the files.
+
+    With glob, the stream reads what matches it in the folder: files, or whole folders of files.
+    """
     if glob:
-        batch = batch.option("pathGlobFilter", glob)
-        stream = stream.option("pathGlobFilter", glob)
+        path = f"{path.rstrip('/')}/{glob}"
+    stream = spark.readStream
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return stream.schema(batch.parquet(path).schema).parquet(path)
+    return stream.schema(spark.read.parquet(path).schema).parquet(path)
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:

@@ -26,6 +26,19 @@ def test_stream_equals_batch(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), duck(odd, sql))
 
 
+FROM_FOLDERS = [
+    (streams.ingest_payloads_stream, ingest.INGEST_PAYLOADS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", FROM_FOLDERS, ids=[c[0].__name__ for c in FROM_FOLDERS])
+def test_stream_reads_tables_of_many_files(spark, odd, job, sql):
+    tables = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    for name in ("raw_panel", "series_payloads", "series_codes"):
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(3).write.parquet(f"{tables}/{name}.parquet")
+    assert_same_rows(job(spark, tables), duck(odd, sql))
+
+
 def _split(spark, src_folder, table, parts, dest):
     """Write a table as several landed files, the way a landing folder fills up."""
     df = spark.read.parquet(f"{src_folder}/{table}.parquet")
