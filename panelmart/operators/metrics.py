@@ -7,6 +7,9 @@ numbered in (series, order) sequence, cut into chunks of a bounded number of row
 the last eleven rows of each chunk are copied into the next chunk as read-only context.
 A hot series that holds a third of the panel is then spread over many window tasks;
 series of ordinary size keep one window partition each and skip the extra numbering.
+
+Tasks are cut by rows, not by bytes: sorted panels shrink to a few bytes a row in a shuffle, so
+partitions of an ordinary size in bytes would hold many millions of rows to sort.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmart.functions.numeric import r2
-from panelmart.operators.sequence import dense_sequence
+from panelmart.operators.sequence import dense_sequence, tasks_for
 
 # Longest look-back of the frames: the 12-row mean uses this row and 11 before it.
 LOOKBACK_ROWS = 11
@@ -41,16 +44,17 @@ def _metric_columns(w, value: str) -> list:
     ]
 
 
-def whole_series_metrics(df: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
+def whole_series_metrics(df: DataFrame, key: str, order: Sequence[str], value: str,
+                         rows: int) -> DataFrame:
     """The metrics with one window partition per series (for series of bounded size)."""
     w = Window.partitionBy(key).orderBy(*order)
-    return df.select("*", *_metric_columns(w, value))
+    return df.repartition(tasks_for(rows), key).select("*", *_metric_columns(w, value))
 
 
 def chunked_metrics(df: DataFrame, key: str, order: Sequence[str], value: str,
-                    chunk_rows: int) -> DataFrame:
+                    chunk_rows: int, rows: int) -> DataFrame:
     """The metrics over chunks of at most chunk_rows consecutive rows plus context rows."""
-    seq = dense_sequence(df, [key, *order], "_pos")
+    seq = dense_sequence(df, [key, *order], "_pos", tasks_for(rows))
     z = F.col("_pos") - 1
     home = F.floor(z / chunk_rows).cast("long")
     in_tail = (z % chunk_rows) >= (chunk_rows - LOOKBACK_ROWS)
@@ -58,7 +62,8 @@ def chunked_metrics(df: DataFrame, key: str, order: Sequence[str], value: str,
               .withColumn("_chunk", F.explode(F.when(in_tail, F.array(home, home + 1))
                                               .otherwise(F.array(home)))))
     w = Window.partitionBy(key, "_chunk").orderBy("_pos")
-    with_metrics = spread.select("*", *_metric_columns(w, value))
+    with_metrics = spread.repartition(tasks_for(rows), key, "_chunk").select(
+        "*", *_metric_columns(w, value))
     return with_metrics.filter(F.col("_chunk") == F.col("_home")).drop("_pos", "_home", "_chunk")
 
 
@@ -69,15 +74,19 @@ def trailing_metrics(df: DataFrame, key: str = "series_id",
     """Add the four rounded metrics to every row of df; the row count does not change.
 
     Series with at most chunk_rows rows are windowed whole, one partition each. Series
-    above that (at most rows / chunk_rows of them) go through the chunked path. Counting rows per series is one aggregation combined
-    before its shuffle.
+    above that (at most rows / chunk_rows of them, so their names are few) go through the
+    chunked path. Counting rows per series is one aggregation combined before its shuffle.
     """
     if chunk_rows <= LOOKBACK_ROWS:
         raise ValueError(f"chunk_rows must exceed {LOOKBACK_ROWS}")
-    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = sizes.filter(F.col("_rows") > chunk_rows).select(key)
-    if hot.isEmpty():
-        return whole_series_metrics(df, key, order, value)
-    cold = whole_series_metrics(df.join(hot, key, "left_anti"), key, order, value)
-    split = chunked_metrics(df.join(hot, key, "left_semi"), key, order, value, chunk_rows)
+    above = F.col("_rows") > chunk_rows
+    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(above & F.col(key).isNotNull(), F.col("_rows"))), F.lit(0)).alias("hot_rows"),
+        F.collect_list(F.when(above, F.col(key))).alias("hot")).first()
+    if not sizes["hot"]:
+        return whole_series_metrics(df, key, order, value, sizes["rows"])
+    is_hot = F.coalesce(F.col(key).isin(sizes["hot"]), F.lit(False))
+    cold = whole_series_metrics(df.filter(~is_hot), key, order, value, sizes["rows"] - sizes["hot_rows"])
+    split = chunked_metrics(df.filter(is_hot), key, order, value, chunk_rows, sizes["hot_rows"])
     return cold.unionByName(split.select(*cold.columns))

@@ -9,6 +9,8 @@ from comparison import assert_same_rows, duck
 from pyspark.sql import functions as F
 
 from panelmart.jobs import model
+from panelmart.operators import sequence
+from panelmart.operators.metrics import trailing_metrics
 from panelmart.operators.staging import stage
 from panelmart.plans.fact import fact_trade_monthly
 
@@ -139,3 +141,12 @@ def test_quality_report_fails_on_empty_fact(spark):
     rows = {r["check_name"]: r for r in quality_report(empty).collect()}
     assert rows["fact_row_count"]["passed"] is False
     assert rows["overall"]["observed"] == 1
+
+
+def test_window_tasks_are_cut_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "TASK_ROWS", 100)
+    rows = spark.range(2000).select((F.col("id") % 100).cast("string").alias("series_id"), F.col("id").alias("trade_id"),
+                                    F.lit("2020-01-01").cast("date").alias("date_id"), F.lit(1.0).alias("value_gbp_m"))
+    measured = trailing_metrics(rows)
+    largest = measured.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert measured.count() == 2000 and largest <= 400
