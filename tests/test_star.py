@@ -13,7 +13,7 @@ from panelmart.jobs import star as jobs
 from panelmart.jobs.model import STAGE_TRADE_SQL
 from panelmart.operators.staging import stack_layouts, stage
 from panelmart.plans import star
-from panelmart.sources.csv import read_csv_text
+from panelmart.sources.csv import read_csv_text, write_csv
 from panelmart.sources.store import TableStore
 from panelmart.sources.tables import read_table
 from panelmart.sources.workspace import run_folder, local_path
@@ -98,3 +98,11 @@ def test_staging_from_csv_equals_staging_from_parquet(spark, odd):
                     f"FROM ({STAGE_TRADE_SQL})")
     assert_same_rows(got.select(F.col("trade_date").cast("date"), "series_name", "value_gbp_m",
                                 "unit", "source", "ingested_at"), exp)
+
+
+def test_csv_files_stay_small_enough_for_one_task(spark):
+    folder = f"{run_folder(spark, 'csv-size')}/rows"
+    write_csv(spark.range(0, 1_200_000, 1, 1), folder)
+    back = read_csv_text(spark, folder)
+    per_file = back.groupBy(F.input_file_name()).count().agg(F.max("count"), F.sum("count")).first()
+    assert tuple(per_file) == (500_000, 1_200_000)
