@@ -120,10 +120,12 @@ def unobserved_catalogue_entries(stg: DataFrame, catalogue: DataFrame) -> DataFr
 
 def duplicate_series_months(stg: DataFrame) -> DataFrame:
     """Series-months staged more than once, with distinct values and exact repeats."""
-    agg = stg.groupBy("series_name", "trade_date").agg(
-        F.count(F.lit(1)).alias("rows"),
+    different = stg.groupBy("series_name", "trade_date", "value_gbp_m", "unit", "source", "ingested_at").agg(
+        F.count(F.lit(1)).alias("_copies"))
+    agg = different.groupBy("series_name", "trade_date").agg(
+        F.sum("_copies").alias("rows"),
         F.count_distinct("value_gbp_m").alias("distinct_values"),
-        F.count_distinct(F.struct("value_gbp_m", "unit", "source", "ingested_at")).alias("_combos"))
+        F.count(F.lit(1)).alias("_combos"))
     return agg.filter(F.col("rows") > 1).select(
         "series_name", "trade_date", F.col("rows").cast("long"),
         F.col("distinct_values").cast("long"),

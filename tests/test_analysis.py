@@ -10,6 +10,8 @@ from comparison import assert_same_rows, duck
 from pyspark.sql import functions as F
 
 from panelmart.jobs import analysis, profile
+from panelmart.operators import sequence
+from panelmart.operators.vintages import KEY
 
 CASES = [
     (profile.table_shape, profile.TABLE_SHAPE_SQL),
@@ -270,3 +272,11 @@ def test_event_overlaps_by_hand(spark):
     assert {tuple(r) for r in event_overlaps(events).collect()} == {
         ("A", "B", _d("2020-03-05"), _d("2020-03-05")), ("A", "D", _d("2020-01-10"), _d("2020-01-10")),
         ("B", "C", _d("2020-03-06"), _d("2020-03-20"))}
+
+
+def test_staged_rows_are_dealt_out_by_series_month(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(sequence, "TASK_ROWS", 500)
+    dealt = analysis.staged_by_month(spark, sf0001).withColumn("task", F.spark_partition_id())
+    per_month = dealt.groupBy(*KEY).agg(F.count_distinct("task").alias("tasks"))
+    assert per_month.agg(F.max("tasks")).first()[0] == 1
+    assert dealt.select("task").distinct().count() > 5
