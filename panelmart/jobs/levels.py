@@ -6,15 +6,21 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelmart.functions.dates import month_start
 from panelmart.jobs.model import cleaned
 from panelmart.operators import ingest, levels
+from panelmart.operators.sequence import tasks_for
 from panelmart.operators.staging import stage_unkeyed
-from panelmart.sources.tables import (DISRUPTION_EVENTS, EVENT_EXPOSURE, FEED_SCHEDULE, GENERATED_PANEL,
+from panelmart.operators.vintages import KEY
+from panelmart.sources.tables import (DISRUPTION_EVENTS, EVENT_EXPOSURE, FEED_SCHEDULE, GENERATED_PANEL, RAW_PANEL,
                                       SERIES_CATALOGUE, SERIES_PAYLOADS, read_table)
 
 
 def _levels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return levels.month_levels(cleaned(spark, tables_dir))
+    """Month levels, from rows dealt out by series and calendar month to tasks that can sort them."""
+    rows = read_table(spark, tables_dir, RAW_PANEL).count()
+    months = cleaned(spark, tables_dir).withColumn("trade_date", month_start("trade_date"))
+    return levels.month_levels(months.repartition(tasks_for(rows), *KEY))
 
 
 def explain_disruptions(spark: SparkSession, tables_dir: str, threshold: float = levels.DEFAULT_THRESHOLD) -> DataFrame:
