@@ -68,18 +68,19 @@ def event_overlay(fact: DataFrame, events: DataFrame, open_until=None) -> DataFr
         "deviation_from_12m_avg_pct")
 
 
-def event_impact(fact: DataFrame, events: DataFrame) -> DataFrame:
+def event_impact(fact: DataFrame, events: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Rows and deviation statistics per (event, series) over the covered fact rows.
 
     The fact is first reduced to one row per (series, date), then matched with the
-    bridge, so the join carries partial sums instead of every fact row.
+    bridge, so the join carries partial sums instead of every fact row. dates, when given,
+    holds every date_id of the fact; it saves working out the fact again to find them.
     """
     dev = F.col("deviation_from_12m_avg_pct")
     per_date = fact.groupBy("series_id", "date_id").agg(
         F.count(F.lit(1)).alias("_rows"), F.sum(dev).alias("_dev_sum"),
         F.count(dev).alias("_dev_n"), F.min(dev).alias("_dev_min"), F.max(dev).alias("_dev_max"),
         F.sum("value_gbp_m").alias("_value_sum"))
-    bridge = date_event_bridge(fact, events)
+    bridge = date_event_bridge(fact if dates is None else dates, events)
     joined = join_lookup(per_date, bridge, "date_id", "inner")
     agg = joined.groupBy("event_id", "series_id").agg(
         F.sum("_rows").alias("rows"), F.sum("_dev_sum").alias("_ds"), F.sum("_dev_n").alias("_dn"),

@@ -10,7 +10,7 @@ from comparison import assert_same_rows, duck
 from pyspark.sql import functions as F
 
 from panelmart.jobs import analysis, profile
-from panelmart.operators import sequence
+from panelmart.operators import events, sequence
 from panelmart.operators.vintages import KEY
 
 CASES = [
@@ -280,3 +280,10 @@ def test_staged_rows_are_dealt_out_by_series_month(spark, sf0001, monkeypatch):
     per_month = dealt.groupBy(*KEY).agg(F.count_distinct("task").alias("tasks"))
     assert per_month.agg(F.max("tasks")).first()[0] == 1
     assert dealt.select("task").distinct().count() > 5
+
+
+def test_event_impact_takes_the_dates_of_the_fact(spark):
+    fact = spark.sql("select 's' as series_id, date'2020-02-01' as date_id, 4D as value_gbp_m, 2D as deviation_from_12m_avg_pct")
+    lasting = spark.sql("select 'e' as event_id, date'2020-01-01' as start_date, cast(null as date) as end_date")
+    row = events.event_impact(fact, lasting, fact.select("date_id")).first()
+    assert (row["event_id"], row["rows"], row["mean_deviation"]) == ("e", 1, 2.0)
