@@ -37,7 +37,8 @@ def store_and_read(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 
 def staged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stage(read_table(spark, tables_dir, RAW_PANEL))
+    raw = read_table(spark, tables_dir, RAW_PANEL)
+    return stage(raw, raw.count())
 
 
 def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def stage_all_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staging over fetched and generated panels stacked by column name."""
     union = stack_layouts(read_table(spark, tables_dir, RAW_PANEL),
                           read_table(spark, tables_dir, GENERATED_PANEL))
-    return store_and_read(spark, "stg_trade_all_layouts", stage(union))
+    return store_and_read(spark, "stg_trade_all_layouts", stage(union, union.count()))
 
 
 def build_dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from panelmart.operators import sequence
 from panelmart.operators.metrics import trailing_metrics
 from panelmart.operators.staging import stage
 from panelmart.plans.fact import fact_trade_monthly
+from panelmart.sources.workspace import new_run_id, workspace
 
 D = dt.date
 
@@ -150,3 +151,13 @@ def test_window_tasks_are_cut_by_rows(spark, monkeypatch):
     measured = trailing_metrics(rows)
     largest = measured.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert measured.count() == 2000 and largest <= 400
+
+
+def test_key_is_sorted_in_tasks_cut_by_rows(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(sequence, "TASK_ROWS", 500)
+    written = []
+    monkeypatch.setattr(sequence, "new_run_id", lambda: written.append(new_run_id()) or written[-1])
+    keys = model.staged(spark, sf0001).agg(F.count("trade_id"), F.min("trade_id"), F.max("trade_id")).first()
+    parts = spark.read.parquet(workspace(spark, "sequence", written[0])).groupBy("_seq_part").count()
+    assert keys[0] == keys[2] > 5000 and keys[1] == 1
+    assert parts.agg(F.max("count")).first()[0] <= 1500
