@@ -13,6 +13,7 @@ from panelmart.operators import sequence
 from panelmart.operators.metrics import trailing_metrics
 from panelmart.operators.staging import stage
 from panelmart.plans.fact import fact_trade_monthly
+from panelmart.plans.incremental import append_staging
 from panelmart.sources.workspace import new_run_id, workspace
 
 D = dt.date
@@ -161,3 +162,15 @@ def test_key_is_sorted_in_tasks_cut_by_rows(spark, sf0001, monkeypatch):
     parts = spark.read.parquet(workspace(spark, "sequence", written[0])).groupBy("_seq_part").count()
     assert keys[0] == keys[2] > 5000 and keys[1] == 1
     assert parts.agg(F.max("count")).first()[0] <= 1500
+
+
+def test_added_rows_are_keyed_in_tasks_cut_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "TASK_ROWS", 100)
+    written = []
+    monkeypatch.setattr(sequence, "new_run_id", lambda: written.append(new_run_id()) or written[-1])
+    raw = spark.range(1000).selectExpr("date'2020-01-01' + int(id) as period", "'s' as series", "double(id) as value",
+                                       "'u' as unit", "'o' as source", "'2024' as ingested_at")
+    added = append_staging(spark.range(5, 6).toDF("trade_id"), raw)
+    assert sorted(r["trade_id"] for r in added.collect()) == list(range(6, 1006))
+    parts = spark.read.parquet(workspace(spark, "sequence", written[0])).groupBy("_seq_part").count()
+    assert parts.agg(F.max("count")).first()[0] <= 300
