@@ -14,8 +14,14 @@ def _c(col: Column | str) -> Column:
 
 
 def r2(col: Column | str) -> Column:
-    """Round to two places as round(x * 100) / 100, halves away from zero."""
-    return F.round(_c(col) * 100) / 100
+    """Round a double to two places as round(x * 100) / 100, halves away from zero.
+
+    Spark's round goes through decimal text for each double, so the nearest whole number comes
+    from rint, which differs on halves only. Adding 0.0 turns -0.0 into 0.0, as round does.
+    """
+    x = _c(col) * 100
+    nearest = F.rint(x)
+    return F.when(F.abs(x - nearest) == 0.5, x + F.signum(x) * 0.5).otherwise(nearest + 0.0) / 100
 
 
 def round_even(col: Column | str) -> Column:

@@ -8,12 +8,14 @@ rows. The SQL constants state the same results in DuckDB SQL over the input tabl
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmart.operators import dimensions, quality
-from panelmart.operators.staging import stack_layouts, stage, stage_unkeyed
-from panelmart.plans.fact import fact_trade_monthly
+from panelmart.operators.staging import STAGE_COLUMNS, stack_layouts, stage, stage_unkeyed
+from panelmart.plans.fact import FACT_INPUTS, fact_trade_monthly
 from panelmart.sources.store import TableStore
 from panelmart.sources.tables import (
     DISRUPTION_EVENTS,
@@ -36,9 +38,9 @@ def store_and_read(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def staged(spark: SparkSession, tables_dir: str) -> DataFrame:
+def staged(spark: SparkSession, tables_dir: str, columns: Sequence[str] = STAGE_COLUMNS) -> DataFrame:
     raw = read_table(spark, tables_dir, RAW_PANEL)
-    return stage(raw, raw.count())
+    return stage(raw, raw.count(), columns)
 
 
 def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +54,7 @@ def fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fact_trade_monthly(staged(spark, tables_dir),
+    return fact_trade_monthly(staged(spark, tables_dir, FACT_INPUTS),
                               read_table(spark, tables_dir, SERIES_CATALOGUE))
 
 

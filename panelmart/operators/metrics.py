@@ -32,23 +32,23 @@ METRIC_COLUMNS = ["mom_change_pct", "rolling_3m_avg", "rolling_12m_avg",
                   "deviation_from_12m_avg_pct"]
 
 
-def _metric_columns(w, value: str) -> list:
-    v = F.col(value)
-    prev = F.lag(v).over(w)
-    mean12 = F.avg(v).over(w.rowsBetween(-LOOKBACK_ROWS, 0))
-    return [
+def _with_metrics(df: DataFrame, w, value: str) -> DataFrame:
+    v, prev, mean3, mean12 = map(F.col, (value, "_prev", "_mean3", "_mean12"))
+    framed = df.select("*", F.lag(v).over(w).alias("_prev"), F.avg(v).over(w.rowsBetween(-2, 0)).alias("_mean3"),
+                       F.avg(v).over(w.rowsBetween(-LOOKBACK_ROWS, 0)).alias("_mean12"))
+    return framed.select(
+        *df.columns,
         r2(F.try_divide(v - prev, prev) * 100).alias("mom_change_pct"),
-        r2(F.avg(v).over(w.rowsBetween(-2, 0))).alias("rolling_3m_avg"),
+        r2(mean3).alias("rolling_3m_avg"),
         r2(mean12).alias("rolling_12m_avg"),
-        r2(F.try_divide(v - mean12, mean12) * 100).alias("deviation_from_12m_avg_pct"),
-    ]
+        r2(F.try_divide(v - mean12, mean12) * 100).alias("deviation_from_12m_avg_pct"))
 
 
 def whole_series_metrics(df: DataFrame, key: str, order: Sequence[str], value: str,
                          rows: int) -> DataFrame:
     """The metrics with one window partition per series (for series of bounded size)."""
     w = Window.partitionBy(key).orderBy(*order)
-    return df.repartition(tasks_for(rows), key).select("*", *_metric_columns(w, value))
+    return _with_metrics(df.repartition(tasks_for(rows), key), w, value)
 
 
 def chunked_metrics(df: DataFrame, key: str, order: Sequence[str], value: str,
@@ -62,8 +62,7 @@ def chunked_metrics(df: DataFrame, key: str, order: Sequence[str], value: str,
               .withColumn("_chunk", F.explode(F.when(in_tail, F.array(home, home + 1))
                                               .otherwise(F.array(home)))))
     w = Window.partitionBy(key, "_chunk").orderBy("_pos")
-    with_metrics = spread.repartition(tasks_for(rows), key, "_chunk").select(
-        "*", *_metric_columns(w, value))
+    with_metrics = _with_metrics(spread.repartition(tasks_for(rows), key, "_chunk"), w, value)
     return with_metrics.filter(F.col("_chunk") == F.col("_home")).drop("_pos", "_home", "_chunk")
 
 

@@ -15,6 +15,9 @@ FACT_COLUMNS = ["trade_id", "date_id", "series_id", "value_gbp_m", "mom_change_p
                 "rolling_3m_avg", "rolling_12m_avg", "deviation_from_12m_avg_pct", "period_label",
                 "commodity_category", "trade_direction", "disruption_risk_weight"]
 
+# What the fact takes from staging.
+FACT_INPUTS = ["trade_id", "trade_date", "series_name", "value_gbp_m"]
+
 
 def fact_measures(stg: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
                   eras=DEFAULT_ERAS) -> DataFrame:

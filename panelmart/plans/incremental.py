@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmart.operators.joins import join_lookup
-from panelmart.operators.sequence import dense_sequence, tasks_for
-from panelmart.operators.staging import STAGE_COLUMNS, STAGE_ORDER, clean_raw, standardize
+from panelmart.operators.staging import STAGE_COLUMNS, stage
 from panelmart.plans.fact import FACT_COLUMNS, fact_trade_monthly
 
 
@@ -29,9 +28,7 @@ class Refresh:
 def append_staging(stg: DataFrame, new_raw: DataFrame) -> DataFrame:
     """New staging rows keyed after the current largest trade_id."""
     start = stg.agg(F.coalesce(F.max("trade_id"), F.lit(0)).alias("m")).first()["m"]
-    keyed = dense_sequence(clean_raw(new_raw), STAGE_ORDER, "_local", tasks_for(new_raw.count()))
-    keyed = keyed.withColumn("trade_id", F.col("_local") + F.lit(int(start))).drop("_local")
-    return standardize(keyed).select(*STAGE_COLUMNS)
+    return stage(new_raw, new_raw.count()).withColumn("trade_id", F.col("trade_id") + F.lit(int(start)))
 
 
 def refresh(stg: DataFrame, fact: DataFrame, new_raw: DataFrame,

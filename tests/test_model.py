@@ -8,6 +8,7 @@ import pytest
 from comparison import assert_same_rows, duck
 from pyspark.sql import functions as F
 
+from panelmart.functions.numeric import r2
 from panelmart.jobs import model
 from panelmart.operators import sequence
 from panelmart.operators.metrics import trailing_metrics
@@ -164,6 +165,24 @@ def test_key_is_sorted_in_tasks_cut_by_rows(spark, sf0001, monkeypatch):
     assert parts.agg(F.max("count")).first()[0] <= 1500
 
 
+def test_fact_sorts_only_write_what_the_fact_needs(spark, sf0001, monkeypatch):
+    written = []
+    monkeypatch.setattr(sequence, "new_run_id", lambda: written.append(new_run_id()) or written[-1])
+    assert model.fact(spark, sf0001).count() > 5000
+    columns = spark.read.parquet(workspace(spark, "sequence", written[0])).columns
+    assert columns == ["trade_date", "series_name", "value_gbp_m", "_seq_part", "_seq_mid"]
+
+
+def test_two_place_rounding_is_that_of_round(spark):
+    values = [0.0, -0.0, 0.005, -0.005, 0.125, -0.125, 1.005, -0.003, 0.0049999999999999994, 2.675, 1e15, 4503599627370497.5,
+              -1e300, 1e307, float("inf"), float("-inf"), float("nan"), None]
+    df = spark.createDataFrame([(v,) for v in values], "x double").union(
+        spark.range(200000).select((F.rand(1) * 2000 - 1000).alias("x"))).union(
+        spark.range(-4000, 4000).select((F.col("id") / 800).alias("x")))
+    text = [c.cast("string") for c in (r2("x"), F.round(F.col("x") * 100) / 100)]  # tells -0.0 from 0.0
+    assert df.where(~text[0].eqNullSafe(text[1])).collect() == []
+
+
 def test_added_rows_are_keyed_in_tasks_cut_by_rows(spark, monkeypatch):
     monkeypatch.setattr(sequence, "TASK_ROWS", 100)
     written = []
