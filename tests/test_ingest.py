@@ -150,6 +150,23 @@ def test_each_response_is_a_file_read_whole(spark, sf0001, tmp_path):
         (i, code, body + "\n") for i, code, body in sorted(odd[:2] + odd[3:])]
 
 
+def test_many_responses_share_a_folder(spark, tmp_path):
+    from panelmart.sources.payloads import read_responses, write_responses
+    rows = [(i // 2, " a/b-%2F é", f"{i}") for i in range(1000)]  # ids, codes and bodies made up for the test
+    payloads = spark.createDataFrame(rows, "payload_id long, series_code string, body string")
+    write_responses(payloads, str(tmp_path / "plain"))
+    files = [p for p in (tmp_path / "plain").rglob("*") if p.is_file()]
+    assert len(files) == len(rows)
+    assert len({p.parent for p in files}) <= 4 * spark.sparkContext.defaultParallelism
+    assert read_responses(spark, str(tmp_path / "plain")).rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    # the same disk, by a path that only Spark can open
+    spark.conf.set("fs.viewfs.mounttable.responses.link./in", f"file://{tmp_path}")
+    write_responses(payloads.where("payload_id < 20 and body % 2 = 0"), "viewfs://responses/in/stored")
+    want = [(i, code, body + "\n") for i, code, body in rows]
+    assert sorted(map(tuple, read_responses(spark, str(tmp_path / "plain")).collect())) == sorted(want)
+    assert sorted(map(tuple, read_responses(spark, "viewfs://responses/in/stored").collect())) == sorted(want[:40:2])
+
+
 def test_quarters_are_compared_with_their_months(spark):
     def body(months, quarters):
         part = lambda rows: ",".join(f'{{"date":"{d}","value":"{v}"}}' for d, v in rows)
